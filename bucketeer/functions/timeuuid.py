@@ -61,7 +61,9 @@ def uuid_ticks(key: Column) -> Column:
 
 
 def ticks_to_instant(ticks: Column) -> Column:
-    return F.timestamp_micros(F.floor(ticks / F.lit(10)).cast("long") - F.lit(GREGORIAN_OFFSET_MICROS))
+    # exact integer division: a double cannot hold 60-bit tick counts to the microsecond
+    micros = (ticks.cast("decimal(20,0)") / F.lit(10)).cast("long")
+    return F.timestamp_micros(micros - F.lit(GREGORIAN_OFFSET_MICROS))
 
 
 def uuid_instant(key: Column) -> Column:

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bucketeer.session import checkpoint_root
+from bucketeer.session import checkpoint_root, ship_package
 
 Order = Sequence[tuple[str, bool]]
 
@@ -98,6 +98,7 @@ def scan_sorted(df: DataFrame, group_cols: Sequence[str], order: Order, *,
     """
     spark = df.sparkSession
     checkpoint_root(spark)
+    ship_package(spark)
     group_cols = list(group_cols)
     order_cols = [c for c, _ in order]
     previous = list(previous)

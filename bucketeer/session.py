@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "bucketeer",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, checkpoint_dir: str | None = None) -> SparkSession:
     """A session with UTC time, adaptive execution and skew-join splitting on."""
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -31,6 +31,8 @@ def build_session(master: str | None = None, app_name: str = "bucketeer",
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return builder.getOrCreate()
 
 
@@ -49,22 +51,43 @@ def checkpoint_root(spark: SparkSession) -> str:
     loss of an executor.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        current = sc.getCheckpointDir()
-        if current:
-            root = current
+    root = sc.getConf().get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(sc.applicationId)
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="bucketeer-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        _LOCAL_ROOTS[sc.applicationId] = root
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
+        sc.setCheckpointDir(os.path.join(root, "rdd"))
     return root
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared checkpoint folder."""
     root = checkpoint_root(spark)
     return os.path.join(root, "work", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on executors for pandas-based operators.
+
+    Equivalent to ``--py-files``: the package is zipped once per application
+    into the shared checkpoint folder and added to every executor's path.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(checkpoint_root(spark), "pyfiles", f"bucketeer-{uuid.uuid4().hex[:8]}")
+    archive = shutil.make_archive(target, "zip", root_dir=os.path.dirname(package_dir), base_dir="bucketeer")
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
