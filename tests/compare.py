@@ -46,10 +46,20 @@ def _norm(v):
     if isinstance(v, (int, np.integer)):
         return int(v)
     if isinstance(v, (float, np.floating)):
-        return float(f"{float(v):.7g}")
+        return float(v)
     return v
 
 
+def _split(row: tuple) -> tuple[tuple, tuple]:
+    key = tuple(x for x in row if not isinstance(x, float))
+    floats = tuple(x for x in row if isinstance(x, float))
+    return key, floats
+
+
+def _close(a: tuple, b: tuple) -> bool:
+    return len(a) == len(b) and all(math.isclose(x, y, rel_tol=1e-6, abs_tol=1e-9) for x, y in zip(a, b))
+
+
 def rows(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = []
     for rec in pdf[columns].itertuples(index=False, name=None):
@@ -63,6 +73,12 @@ def assert_same(spark_df, con, sql: str) -> int:
     cols = list(got.columns)
     assert sorted(cols) == sorted(expected.columns), (cols, list(expected.columns))
     a, b = rows(got, cols), rows(expected, cols)
+    if a != b and len(a) == len(b):
+        # same rows up to float rounding: pair rows by their other columns
+        ka = sorted((_split(r) for r in a), key=repr)
+        kb = sorted((_split(r) for r in b), key=repr)
+        if all(x[0] == y[0] and _close(x[1], y[1]) for x, y in zip(ka, kb)):
+            return len(a)
     if a != b:
         sa, sb = set(a), set(b)
         only_a = [r for r in a if r not in sb][:5]
