@@ -70,7 +70,9 @@ def saver_row(df: DataFrame, saver: str, saved_at: Column, route: Column, seq: C
         "*",
         saved_at.alias("saved_at"),
     ).select(
-        *[c for c in df.columns if c not in ("minute", "processtime", "interaction_time", "value", "saverid", "host")],
+        *[c for c in df.columns if c not in ("minute", "processtime", "interaction_time", "value", "saverid", "host",
+                                             "saved_at")],
+        "saved_at",
         bucket_text(F.col("saved_at"), zone).alias("minute"),
         default_missing_time(F.col("date")).alias("processtime"),
         time_uuid(F.col("saved_at"), route, seq).alias("interaction_time"),

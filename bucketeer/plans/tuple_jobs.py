@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bucketeer.functions.tags import tagged
 from bucketeer.operators import routing, stages, tuple_reports
+from bucketeer.plans.sql_parts import parse_text_sql
 from bucketeer.sources.tables import emitted_tuples
 
 DATE_TEXT_UTC = "'%a %b %d %H:%M:%S UTC %Y'"
@@ -285,3 +286,24 @@ SELECT tuple_id, CASE WHEN r IS NULL THEN 'accepted' ELSE 'rejected' END AS stat
 FROM (SELECT tuple_id, CASE WHEN source IS NULL OR source NOT IN ('word', 'sentence') THEN 'unknown_source'
                             WHEN emitted_at IS NULL THEN 'missing_emitted_at' END AS r FROM d)
 """
+
+
+SAVER_ROW_SQL = _DISTINCT_TUPLES + f"""
+, s AS (SELECT tuple_id, word, date, emitted_at + INTERVAL 2 SECOND AS saved_at FROM d WHERE emitted_at IS NOT NULL),
+k AS (SELECT *, epoch_us(saved_at) * 10 + 122192928000000000 AS ticks FROM s)
+SELECT tuple_id, strftime(saved_at, {DATE_TEXT_UTC}) AS minute, coalesce(date, 'no time') AS processtime,
+       printf('%08x-%04x-%04x-%04x-%012x', ticks & 4294967295, (ticks >> 32) & 65535, ((ticks >> 48) & 4095) | 4096,
+              32768, tuple_id | 1099511627776) AS interaction_time,
+       coalesce(word, 'null') AS value, 'Saver' AS saverid, 'worker-0/127.0.0.1' AS host, saved_at
+FROM k
+"""
+
+TUPLE_DATE_PARSE_SQL = _DISTINCT_TUPLES + f"""
+, p AS (SELECT tuple_id, emitted_at, {parse_text_sql('date')} AS text_at,
+               CASE WHEN regexp_matches(date, '^\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}Z$')
+                    THEN try(strptime(date, '%Y-%m-%dT%H:%M:%SZ')) END AS iso_at FROM d)
+SELECT tuple_id, coalesce(text_at, iso_at) AS date_at,
+       (epoch(coalesce(text_at, iso_at)) - epoch(date_trunc('second', emitted_at)))::BIGINT AS skew_seconds,
+       CASE WHEN text_at IS NOT NULL THEN 'text' WHEN iso_at IS NOT NULL THEN 'iso' END AS date_format
+FROM p
+"""

@@ -212,12 +212,17 @@ def start_paced_replay(spark: SparkSession, positioned_folder: str, target: str,
                  .option("numPartitions", tasks).load())
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        values = batch.select("value")
-        bounds = values.agg(F.min("value"), F.max("value")).first()
-        if bounds is None or bounds[0] is None:
-            return
-        rows = spark.read.parquet(positioned_folder).filter(F.col("value").between(bounds[0], bounds[1]))
-        out = rows.join(values, "value").withColumn("run", (F.col("value") / rows_per_batch).cast("int") + 1)
+        # a micro-batch of the pacing source carries the positions after the previous batches'
+        if mode == "live":
+            bounds = batch.agg(F.min("value"), F.max("value")).first()
+            if bounds is None or bounds[0] is None:
+                return
+            lo, hi = bounds[0], bounds[1]
+        else:
+            lo, hi = batch_id * rows_per_batch, (batch_id + 1) * rows_per_batch - 1
+        rows = spark.read.parquet(positioned_folder).filter(F.col("value").between(lo, hi))
+        out = rows.join(batch.select("value"), "value").withColumn(
+            "run", (F.col("value") / rows_per_batch).cast("int") + 1)
         (out.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(target))
 
