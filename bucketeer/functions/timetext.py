@@ -31,6 +31,7 @@ ZONE_OFFSETS_MINUTES = {
 RENDER_ZONES = {
     "UTC": (0, "UTC", "UTC"),
     "America/New_York": (-300, "EST", "EDT"),
+    "Europe/London": (0, "GMT", "BST"),
     "Europe/Berlin": (60, "CET", "CEST"),
     "Asia/Kolkata": (330, "IST", "IST"),
     "Australia/Sydney": (600, "AEST", "AEDT"),

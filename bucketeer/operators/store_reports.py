@@ -97,8 +97,12 @@ def time_range(writes: DataFrame, start: str, end: str) -> DataFrame:
     in_range = (with_saved_at(writes)
                 .filter((F.col("saved_at") >= F.to_timestamp(F.lit(start)))
                         & (F.col("saved_at") < F.to_timestamp(F.lit(end)))).drop("saved_at"))
-    keyed = with_saved_at(last_write_wins(in_range))
-    ranked = scan_sorted(keyed, [], [("saved_at", True), ("interaction_time", True), ("minute", True)],
+    return number_newest_first(with_saved_at(last_write_wins(in_range)))
+
+
+def number_newest_first(rows: DataFrame) -> DataFrame:
+    """Stored rows numbered 1.. from the newest, by instant, then key text, then bucket text."""
+    ranked = scan_sorted(rows, [], [("saved_at", True), ("interaction_time", True), ("minute", True)],
                          position="position")
     return ranked.select("position", "minute", "processtime", "interaction_time", "value", "saverid", "host",
                          "saved_at")

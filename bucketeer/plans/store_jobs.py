@@ -344,8 +344,18 @@ FROM s
 
 def time_range_read(spark: SparkSession, tables_dir: str, start: str = "2026-03-04 13:00:00",
                     end: str = "2026-03-04 14:00:00") -> DataFrame:
-    """Stored rows saved in a UTC time range, newest first."""
-    return store_reports.time_range(saver_writes(spark, tables_dir), start, end)
+    """Stored rows saved in a UTC time range, newest first, read from the day-partitioned store.
+
+    The write log is imported into a store table (one row per key), and the
+    range read touches only the save days that overlap the range.
+    """
+    from bucketeer.plans import write_jobs
+    from bucketeer.session import fresh_folder
+
+    table, location = write_jobs.fresh_table(spark, "range_store")
+    write_jobs.run_store_import(saver_writes(spark, tables_dir), table, location, fresh_folder(spark, "quarantine"))
+    rows = write_jobs.read_time_range(spark, table, start, end)
+    return store_reports.number_newest_first(rows)
 
 
 TIME_RANGE_READ_SQL = LWW_CTE + f"""

@@ -24,7 +24,7 @@ from bucketeer.store import tables as store
 STORE_DATABASE = "bucketeer_store"
 
 
-def _fresh_table(spark: SparkSession, name: str) -> tuple[str, str]:
+def fresh_table(spark: SparkSession, name: str) -> tuple[str, str]:
     return f"{STORE_DATABASE}.{name}_{uuid.uuid4().hex[:8]}", fresh_folder(spark, name)
 
 
@@ -46,7 +46,7 @@ def run_standard_graph(tuples: DataFrame, table: str, location: str, host: str,
 
 def full_pipeline(spark: SparkSession, tables_dir: str, host: str = "worker-0/127.0.0.1") -> DataFrame:
     """The standard graph over landed tuples, stored as two tagged, keyed rows per tuple."""
-    table, location = _fresh_table(spark, "stored_rows")
+    table, location = fresh_table(spark, "stored_rows")
     run_standard_graph(emitted_tuples(spark, tables_dir), table, location, host)
     return spark.table(table)
 
@@ -66,7 +66,7 @@ def run_generated_topology(tuples: DataFrame, table: str, location: str, host: s
 def generated_topology_run(spark: SparkSession, tables_dir: str, seed: int = 42,
                            host: str = "worker-0/127.0.0.1") -> DataFrame:
     """Stand-in letter and sentence sources run through the standard graph and stored."""
-    table, location = _fresh_table(spark, "generated_rows")
+    table, location = fresh_table(spark, "generated_rows")
     run_generated_topology(emitted_tuples(spark, tables_dir), table, location, host, seed)
     return spark.table(table)
 
@@ -79,7 +79,7 @@ def with_save_date(writes: DataFrame) -> DataFrame:
 
 def table_bootstrap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create the store table, append the write log, create it again, and read it back."""
-    table, location = _fresh_table(spark, "store")
+    table, location = fresh_table(spark, "store")
     store.bootstrap_table(spark, table, store.STORE_COLUMNS, location)
     store.append_rows(with_save_date(saver_writes(spark, tables_dir)), table)
     store.bootstrap_table(spark, table, store.STORE_COLUMNS, location)
@@ -119,14 +119,14 @@ def run_store_import(writes: DataFrame, table: str, location: str, quarantine: s
 
 def legacy_store_import(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The old store's write log imported as one row per key, with save times from the keys."""
-    table, location = _fresh_table(spark, "imported")
+    table, location = fresh_table(spark, "imported")
     run_store_import(saver_writes(spark, tables_dir), table, location, fresh_folder(spark, "quarantine"))
     return spark.table(table)
 
 
 def store_day_compaction(spark: SparkSession, tables_dir: str, day: str = "2026-03-04") -> DataFrame:
     """The raw write log stored as is, then one day compacted to one row per key; that day read back."""
-    table, location = _fresh_table(spark, "raw_store")
+    table, location = fresh_table(spark, "raw_store")
     store.bootstrap_table(spark, table, store.STORE_COLUMNS, location)
     store.append_rows(with_save_date(saver_writes(spark, tables_dir)), table)
     store.compact_day(spark, table, day)
@@ -200,8 +200,8 @@ def run_tuple_landing_ingest(tuples: DataFrame, accepted_table: str, accepted_lo
 
 def tuple_landing_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted distinct tuples with their emit day, as written to the landing table."""
-    accepted, a_loc = _fresh_table(spark, "landed")
-    quarantine, q_loc = _fresh_table(spark, "landed_quarantine")
+    accepted, a_loc = fresh_table(spark, "landed")
+    quarantine, q_loc = fresh_table(spark, "landed_quarantine")
     run_tuple_landing_ingest(emitted_tuples(spark, tables_dir), accepted, a_loc, quarantine, q_loc)
     return spark.table(accepted)
 
@@ -219,7 +219,7 @@ def run_worker_log_ingest(log: DataFrame, table: str, location: str) -> None:
 
 def worker_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Worker log lines as a deduplicated, typed event table partitioned by day."""
-    table, location = _fresh_table(spark, "log_events")
+    table, location = fresh_table(spark, "log_events")
     run_worker_log_ingest(worker_log(spark, tables_dir), table, location)
     return spark.table(table).select("log_id", "logged_at", "log_date", "host", "component", "task", "level",
                                      "kind", "error_class", "first_line")

@@ -230,3 +230,33 @@ def start_paced_replay(spark: SparkSession, positioned_folder: str, target: str,
     if mode == "bounded":
         return writer.trigger(availableNow=True).start()
     return writer.trigger(processingTime="0 seconds").start()
+
+
+def stand_in_stream(spark: SparkSession, source: str, vocabulary: list[str], seed: int, tasks: int = 10,
+                    pause_ms: int = 100, source_index: int = 0, sources: int = 2) -> DataFrame:
+    """A live stand-in source: each of ``tasks`` tasks emits one seeded draw every ``pause_ms``.
+
+    Tuple ids interleave the sources (id = rate value * sources + source_index)
+    so tuples of different sources never share an id.
+    """
+    from bucketeer.functions.draws import seeded_choice
+    from bucketeer.functions.timetext import bucket_text
+
+    rate = (spark.readStream.format("rate").option("rowsPerSecond", max(1, tasks * 1000 // pause_ms))
+            .option("numPartitions", tasks).load())
+    tuple_id = F.col("value") * F.lit(sources) + F.lit(source_index)
+    return rate.select(
+        tuple_id.alias("tuple_id"), F.lit(source).alias("source"),
+        seeded_choice(seed, vocabulary, F.lit(source), tuple_id).alias("word"),
+        bucket_text(F.col("timestamp"), "UTC").alias("date"),
+        F.col("timestamp").alias("emitted_at"), F.col("timestamp").alias("received_at"))
+
+
+def start_generated_live(spark: SparkSession, table: str, location: str, checkpoint: str, host: str,
+                         seed: int = 42, tasks: int = 10, pause_ms: int = 100) -> StreamingQuery:
+    """The original demo, live: paced letter and sentence sources through the standard graph into the store."""
+    from bucketeer.operators.stages import LETTERS, SENTENCES
+
+    words = stand_in_stream(spark, "word", LETTERS, seed, tasks, pause_ms, 0)
+    sentences = stand_in_stream(spark, "sentence", SENTENCES, seed, tasks, pause_ms, 1)
+    return start_ingest(words.unionByName(sentences), table, location, checkpoint, host, bounded=False)

@@ -124,3 +124,21 @@ def test_paced_stream_replays_every_row_in_order(spark, tiny_dir):
     times = [r["timestamp"] for r in out]
     assert times == sorted(times)
     assert all(r["run"] == r["value"] // 100 + 1 for r in out)
+
+
+def test_generated_live_run_stores_two_rows_per_tuple(spark):
+    import time
+
+    table, location = "bucketeer_store.live_check", fresh_folder(spark, "live")
+    q = queries.start_generated_live(spark, table, location, fresh_folder(spark, "live_cp"), "h")
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline and (q.lastProgress is None or q.lastProgress["batchId"] < 2):
+            time.sleep(0.5)
+    finally:
+        q.stop()
+    rows = spark.table(table)
+    per_tuple = rows.groupBy("seq").count()
+    assert rows.count() > 0
+    assert per_tuple.filter("count != 2").count() == 0
+    assert rows.select("interaction_time").distinct().count() == rows.count()

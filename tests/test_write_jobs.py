@@ -101,3 +101,20 @@ def test_generated_run_draws_are_uniform(spark, small_dir):
         expected = 0.25 if r["route"] in (1, 2) else 0.20
         for s in shares:
             assert abs(s["count"] / r["n"] - expected) <= max(0.01, 2 / math.sqrt(r["n"]))
+
+
+def test_range_read_prunes_days(spark, odd_dir):
+    table, location = "bucketeer_store.range_check", fresh_folder(spark, "range")
+    write_jobs.run_store_import(saver_writes(spark, odd_dir), table, location, fresh_folder(spark, "q"))
+    plan = write_jobs.read_time_range(spark, table, "2026-03-04 13:00:00", "2026-03-04 14:00:00") \
+        ._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(save_date" in plan and "2026-03-04" in plan
+
+
+def test_import_rerun_leaves_same_table(spark, odd_dir):
+    table, location = "bucketeer_store.import_rerun", fresh_folder(spark, "import_rerun")
+    writes = saver_writes(spark, odd_dir)
+    write_jobs.run_store_import(writes, table, location, fresh_folder(spark, "q1"))
+    first = spark.table(table).collect()
+    write_jobs.run_store_import(writes, table, location, fresh_folder(spark, "q2"))
+    assert sorted(first, key=repr) == sorted(spark.table(table).collect(), key=repr)
