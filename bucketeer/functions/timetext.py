@@ -75,16 +75,17 @@ def _months() -> Column:
 def parse_date_text(text: Column) -> Column:
     """Parse a store date text into an instant; anything unparseable is null.
 
-    The weekday is not checked; the zone must be one of ``ZONE_OFFSETS_MINUTES``.
+    One regular-expression check validates the layout; the fields are then
+    cut with ``split``. The weekday is not checked; the zone must be one of
+    ``ZONE_OFFSETS_MINUTES``.
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, _TEXT_RE, i)
-
-    month = F.array_position(_months(), part(1)).cast("int")
-    offset = F.element_at(_zone_offsets(), part(6))
+    parts = F.split(text, " ")
+    clock = F.split(parts[3], ":")
+    month = F.array_position(_months(), parts[1]).cast("int")
+    offset = F.element_at(_zone_offsets(), parts[4])
     wall = F.try_make_timestamp(
-        part(7).cast("int"), month, part(2).cast("int"), part(3).cast("int"),
-        part(4).cast("int"), part(5).cast("decimal(16,6)"), F.lit("UTC"))
+        parts[5].cast("int"), month, parts[2].cast("int"), clock[0].cast("int"), clock[1].cast("int"),
+        clock[2].cast("decimal(16,6)"), F.lit("UTC"))
     ok = text.rlike(_TEXT_RE) & (month > 0) & offset.isNotNull()
     return F.when(ok, F.timestamp_micros(F.unix_micros(wall) - offset.cast("long") * F.lit(60_000_000)))
 

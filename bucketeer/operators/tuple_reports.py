@@ -19,6 +19,7 @@ from bucketeer.functions.draws import seeded_unit
 from bucketeer.functions.timetext import bucket_text, parse_date_text, parse_iso_utc
 from bucketeer.functions.timeuuid import time_uuid
 from bucketeer.operators.ordered import scan_sorted
+from bucketeer.session import ship_package
 
 TASK = ["run_id", "source", "task"]
 ROUTED_SOURCES = ("word", "sentence")
@@ -142,6 +143,7 @@ def payload_variants(tuples: DataFrame) -> DataFrame:
     Counting happens per raw spelling first, so the Unicode normaliser (the
     one Python step) sees each distinct word once, not every tuple.
     """
+    ship_package(tuples.sparkSession)
     spellings = (distinct_tuples(tuples).filter(F.col("word").isNotNull())
                  .groupBy("source", "word").agg(F.count(F.lit(1)).alias("n")))
     ascii_only = F.col("word").rlike(r"^[\x00-\x7F]*$")

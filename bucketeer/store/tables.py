@@ -24,6 +24,7 @@ import os
 import uuid
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,6 +107,15 @@ def touched_days(df: DataFrame, day_col: str = "save_date") -> list:
 def insert_new_keys(df: DataFrame, table: str, key: Sequence[str], day_col: str = "save_date") -> None:
     """Append the rows whose key is not in the table yet, reading only the touched days."""
     spark = df.sparkSession
+    # the batch is read twice (its days, then its rows); keep it instead of recomputing it
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _insert_new_keys(spark, df, table, key, day_col)
+    finally:
+        df.unpersist()
+
+
+def _insert_new_keys(spark: SparkSession, df: DataFrame, table: str, key: Sequence[str], day_col: str) -> None:
     days = touched_days(df, day_col)
     if not days:
         return
@@ -141,16 +151,20 @@ def upsert_days(incoming: DataFrame, table: str, key: Sequence[str] = STORE_KEY,
     by the caller. Applying the same rows again changes nothing.
     """
     spark = incoming.sparkSession
-    days = [d for d in touched_days(incoming, day_col) if d is not None]
-    if not days:
-        return []
-    columns = spark.table(table).columns
-    existing = spark.table(table).filter(F.col(day_col).isin(days)).select(*columns)
-    extra = [c for c in columns if c not in (*key, *value_cols, "writetime", day_col)]
-    both = existing.unionByName(incoming.filter(F.col(day_col).isNotNull()).select(*columns))
-    merged = last_write_wins(both, key=[*key, day_col], value_cols=[*value_cols, *extra], count_col=None)
-    _swap_days(spark, table, merged.select(*columns), days, day_col)
-    return days
+    incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        days = [d for d in touched_days(incoming, day_col) if d is not None]
+        if not days:
+            return []
+        columns = spark.table(table).columns
+        existing = spark.table(table).filter(F.col(day_col).isin(days)).select(*columns)
+        extra = [c for c in columns if c not in (*key, *value_cols, "writetime", day_col)]
+        both = existing.unionByName(incoming.filter(F.col(day_col).isNotNull()).select(*columns))
+        merged = last_write_wins(both, key=[*key, day_col], value_cols=[*value_cols, *extra], count_col=None)
+        _swap_days(spark, table, merged.select(*columns), days, day_col)
+        return days
+    finally:
+        incoming.unpersist()
 
 
 def compact_day(spark: SparkSession, table: str, day: str, key: Sequence[str] = STORE_KEY,

@@ -118,3 +118,13 @@ def test_import_rerun_leaves_same_table(spark, odd_dir):
     first = spark.table(table).collect()
     write_jobs.run_store_import(writes, table, location, fresh_folder(spark, "q2"))
     assert sorted(first, key=repr) == sorted(spark.table(table).collect(), key=repr)
+
+
+def test_standard_graph_is_one_narrow_stage(spark, odd_dir):
+    from bucketeer.operators import routing
+
+    tuples = emitted_tuples(spark, odd_dir)
+    plan = routing.standard_graph(tuples, "h")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    assert "Python" not in plan and "ArrowEval" not in plan
+    assert "Generate explode" in plan
