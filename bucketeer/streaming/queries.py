@@ -3,9 +3,10 @@
 Every query checkpoints its source offsets (and state, where it keeps any)
 and writes through a sink that is safe to replay:
 
-* the ingest and upsert queries use ``foreachBatch`` with the target table
-  itself as the dedup index (an anti-join or last-write-wins merge over the
-  touched days), so a replayed micro-batch adds nothing;
+* the ingest writes each micro-batch into its own ``batch_id`` partitions
+  with dynamic overwrite, so a replayed micro-batch replaces itself;
+* the upsert query merges each batch into the touched days under
+  last-write-wins, which is idempotent;
 * running aggregates are written as versioned rows (``batch_id`` partitions
   overwritten per batch) and read back newest version per key;
 * deduplication uses Spark's state store bounded by a watermark on the
@@ -55,26 +56,39 @@ def dedup_tuples(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
     return stream.withWatermark("received_at", delay).dropDuplicates(["tuple_id", "received_at"])
 
 
+INGEST_COLUMNS = [c for c in store.PIPELINE_COLUMNS[:-1]] + [("save_date", "DATE"), ("batch_id", "BIGINT")]
+
+
+def ingest_writer(table: str, host: str):
+    """The micro-batch sink of the ingest: route, lay out, and replace this batch's own partitions.
+
+    The table is partitioned by ``(save_date, batch_id)`` and each batch
+    overwrites only the partitions of its own id, so a replayed batch
+    replaces what its first attempt wrote instead of adding to it.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = routing.standard_graph(batch, host).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        # the streaming query runs on its own copy of the session, so this setting stays local to it
+        batch.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        columns = batch.sparkSession.table(table).columns
+        store.newest_first(rows).select(*columns).write.insertInto(table, overwrite=True)
+    return write
+
+
 def start_ingest(stream: DataFrame, table: str, location: str, checkpoint: str, host: str,
-                 bounded: bool = True, name: str | None = None) -> StreamingQuery:
+                 bounded: bool = True, name: str | None = None, delay: str = DEDUP_DELAY) -> StreamingQuery:
     """Run the standard graph over landing tuples into ``table``, each tuple's rows stored once.
 
-    One query serves all savers. Each micro-batch collapses its own copies,
-    routes the tuples with the logical clock and appends only the
-    ``(seq, route)`` keys the table does not hold yet, reading just the days
-    the batch touches; copies in later batches, replays and restarts
-    therefore add nothing. Rows carry the id of the batch that wrote them.
+    One query serves all savers. Redelivered copies are dropped in the state
+    store (bounded by a watermark on the landing time), so a copy arriving
+    any number of batches later is still dropped and each batch's work stays
+    proportional to the batch. Rows carry the id of the batch that wrote them,
+    and a replayed batch replaces its own partitions.
     """
     spark = stream.sparkSession
-    store.bootstrap_table(spark, table, store.PIPELINE_COLUMNS[:-1] + [("save_date", "DATE"), ("batch_id", "BIGINT")],
-                          location, ["save_date", "batch_id"])
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = routing.standard_graph(tuple_reports.distinct_tuples(batch), host).withColumn(
-            "batch_id", F.lit(batch_id).cast("long"))
-        store.insert_new_keys(rows, table, key=["seq", "route"])
-
-    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    store.bootstrap_table(spark, table, INGEST_COLUMNS, location, ["save_date", "batch_id"])
+    writer = (dedup_tuples(stream, delay).writeStream.foreachBatch(ingest_writer(table, host))
+              .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
     return _trigger(writer, bounded).start()

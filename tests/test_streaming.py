@@ -31,28 +31,31 @@ def test_ingest_equals_batch_across_restarts(spark, odd_dir):
     checkpoint = fresh_folder(spark, "stream_cp")
     stream = read_stream(spark, landing, "emitted_tuples", max_files_per_trigger=1)
     queries.start_ingest(stream, table, location, checkpoint, "worker-0/127.0.0.1").awaitTermination()
+    assert spark.table(table).select("batch_id").distinct().count() == 4
     first = spark.table(table).count()
     # a restart on the same checkpoint finds nothing new
     queries.start_ingest(read_stream(spark, landing, "emitted_tuples", max_files_per_trigger=1), table, location,
                          checkpoint, "worker-0/127.0.0.1").awaitTermination()
     streamed = spark.table(table)
     assert streamed.count() == first
-    assert streamed.select("batch_id").distinct().count() == 4
     assert_same(streamed.drop("batch_id"), duck(odd_dir), write_jobs.FULL_PIPELINE_SQL)
 
 
 def test_ingest_replayed_batch_adds_nothing(spark, odd_dir):
-    table, location = "bucketeer_store.replay_check", fresh_folder(spark, "replay_table")
-    tuples = emitted_tuples(spark, odd_dir)
-    write_jobs.run_standard_graph(tuples, "bucketeer_store.replay_batch", fresh_folder(spark, "replay_batch"), "h")
+    from bucketeer.operators import tuple_reports
     from bucketeer.store import tables as store
-    store.bootstrap_table(spark, table, store.PIPELINE_COLUMNS[:-1] + [("save_date", "DATE"), ("batch_id", "BIGINT")],
-                          location, ["save_date", "batch_id"])
-    from bucketeer.operators import routing, tuple_reports
-    rows = routing.standard_graph(tuple_reports.distinct_tuples(tuples), "h").withColumn("batch_id", F.lit(0).cast("long"))
-    store.insert_new_keys(rows, table, key=["seq", "route"])
-    store.insert_new_keys(rows, table, key=["seq", "route"])
-    assert spark.table(table).count() == spark.table("bucketeer_store.replay_batch").count()
+
+    table, location = "bucketeer_store.replay_check", fresh_folder(spark, "replay_table")
+    store.bootstrap_table(spark, table, queries.INGEST_COLUMNS, location, ["save_date", "batch_id"])
+    tuples = tuple_reports.distinct_tuples(emitted_tuples(spark, odd_dir))
+    first, second = tuples.filter("tuple_id % 2 = 0"), tuples.filter("tuple_id % 2 = 1")
+    write = queries.ingest_writer(table, "h")
+    write(first, 0)
+    write(second, 1)
+    write(second, 1)
+    stored = spark.table(table)
+    assert stored.count() == 2 * tuples.filter("source in ('word', 'sentence')").count()
+    assert stored.select("interaction_time").distinct().count() == stored.count()
 
 
 def test_tuple_dedup_across_batches(spark, odd_dir):
