@@ -325,3 +325,28 @@ def hourly_load_forecast(hourly: DataFrame, history_days: int | None = None) ->
                     (next_day + F.make_interval(hours=F.col("hour_of_day"))).alias("forecast_hour"),
                     F.coalesce(F.col("forecast_rows"), F.lit(0.0)).alias("forecast_rows"),
                     F.lit(span).alias("history_days")))
+
+
+def zone_split_buckets(writes: DataFrame) -> DataFrame:
+    """Instants whose stored keys sit under two or more bucket texts (one second written in several zones).
+
+    Such an instant is one second of saves that the store keeps as several
+    partitions; readers of one bucket text miss the others.
+    """
+    keys = writes.select("minute", "interaction_time").distinct()
+    parsed = keys.withColumn("minute_at", parse_date_text(F.col("minute"))).filter(F.col("minute_at").isNotNull())
+    return (parsed.groupBy("minute_at")
+            .agg(F.count_distinct("minute").alias("bucket_texts"), F.count(F.lit(1)).alias("keys"),
+                 F.sort_array(F.collect_set(F.regexp_extract("minute", r" ([A-Za-z]+) \d{4}$", 1))).alias("zones"))
+            .filter(F.col("bucket_texts") > 1))
+
+
+def host_clock_skew(writes: DataFrame) -> DataFrame:
+    """Per writing host and UTC hour: how far bucket texts sit from the key instants' seconds."""
+    keyed = with_saved_at(last_write_wins(writes)).withColumn("minute_at", parse_date_text(F.col("minute")))
+    keyed = keyed.filter(F.col("saved_at").isNotNull() & F.col("minute_at").isNotNull())
+    skew = F.unix_seconds("minute_at") - F.unix_seconds(F.date_trunc("second", "saved_at"))
+    return keyed.withColumn("skew", skew).groupBy("host", F.date_trunc("hour", "saved_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("keys"), F.count_if(F.col("skew") != 0).alias("skewed_keys"),
+        F.min("skew").alias("min_skew_seconds"), F.max("skew").alias("max_skew_seconds"),
+        F.avg("skew").alias("avg_skew_seconds"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bucketeer.functions.timeuuid import uuid_instant
 from bucketeer.operators import keyed, store_reports
 from bucketeer.plans.sql_parts import LWW_CTE, parse_text_sql, saved_at_sql
 from bucketeer.sources.tables import emitted_tuples, saver_writes, worker_hosts
@@ -346,14 +347,20 @@ def time_range_read(spark: SparkSession, tables_dir: str, start: str = "2026-03-
                     end: str = "2026-03-04 14:00:00") -> DataFrame:
     """Stored rows saved in a UTC time range, newest first, read from the day-partitioned store.
 
-    The write log is imported into a store table (one row per key), and the
-    range read touches only the save days that overlap the range.
+    The days of the write log that overlap the range are imported into a
+    store table (one row per key), and the range read touches only those
+    save-day partitions.
     """
+    from pyspark.sql import functions as F
+
     from bucketeer.plans import write_jobs
     from bucketeer.session import fresh_folder
 
     table, location = write_jobs.fresh_table(spark, "range_store")
-    write_jobs.run_store_import(saver_writes(spark, tables_dir), table, location, fresh_folder(spark, "quarantine"))
+    day = F.to_date(uuid_instant(F.col("interaction_time")))
+    overlapping = saver_writes(spark, tables_dir).filter(
+        day.between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
+    write_jobs.run_store_import(overlapping, table, location, fresh_folder(spark, "quarantine"))
     rows = write_jobs.read_time_range(spark, table, start, end)
     return store_reports.number_newest_first(rows)
 
@@ -364,3 +371,32 @@ SELECT row_number() OVER (ORDER BY saved_at DESC, interaction_time DESC, minute
        minute, processtime, interaction_time, value, saverid, host, saved_at
 FROM s WHERE saved_at >= TIMESTAMP '2026-03-04 13:00:00' AND saved_at < TIMESTAMP '2026-03-04 14:00:00'
 """
+
+
+def bucket_zone_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Instants stored under two or more bucket texts because hosts wrote them in different zones."""
+    return store_reports.zone_split_buckets(saver_writes(spark, tables_dir))
+
+
+BUCKET_ZONE_SPLIT_SQL = f"""
+WITH k AS (SELECT DISTINCT minute, interaction_time FROM saver_writes),
+p AS (SELECT minute, {parse_text_sql('minute')} AS minute_at FROM k)
+SELECT minute_at, count(DISTINCT minute) AS bucket_texts, count(*) AS keys,
+       list_sort(list_distinct(list(regexp_extract(minute, ' ([A-Za-z]+) \\d{{4}}$', 1)))) AS zones
+FROM p WHERE minute_at IS NOT NULL GROUP BY minute_at HAVING count(DISTINCT minute) > 1
+"""
+
+
+def host_clock_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host and hour, the distance between bucket texts and key instants, to find drifting clocks."""
+    return store_reports.host_clock_skew(saver_writes(spark, tables_dir))
+
+
+HOST_CLOCK_SKEW_SQL = LWW_CTE + f"""
+, s AS (SELECT host, {SAVED_AT} AS saved_at, {parse_text_sql('minute')} AS minute_at FROM lww),
+k AS (SELECT host, saved_at, (epoch(minute_at) - epoch(date_trunc('second', saved_at)))::BIGINT AS skew FROM s
+      WHERE saved_at IS NOT NULL AND minute_at IS NOT NULL)
+SELECT host, date_trunc('hour', saved_at) AS hour, count(*) AS keys, count(*) FILTER (WHERE skew <> 0) AS skewed_keys,
+       min(skew) AS min_skew_seconds, max(skew) AS max_skew_seconds, avg(skew) AS avg_skew_seconds
+FROM k GROUP BY 1, 2
+"""

@@ -52,7 +52,7 @@ def full_pipeline(spark: SparkSession, tables_dir: str, host: str = "worker-0/12
 
 
 def run_generated_topology(tuples: DataFrame, table: str, location: str, host: str, seed: int = 42) -> None:
-    """The original demo on stand-in sources: drawn letters and sentences through the standard graph."""
+    """The classic letter-and-sentence demo on stand-in sources: drawn payloads through the standard graph."""
     distinct = tuple_reports.distinct_tuples(tuples.filter(F.col("source").isin("word", "sentence")))
     letters = stages.letter_source(distinct, seed).select("tuple_id", F.col("word").alias("letter"))
     sentences = stages.sentence_source(distinct, seed).select("tuple_id", F.col("word").alias("sentence"))

@@ -268,7 +268,7 @@ def stand_in_stream(spark: SparkSession, source: str, vocabulary: list[str], see
 
 def start_generated_live(spark: SparkSession, table: str, location: str, checkpoint: str, host: str,
                          seed: int = 42, tasks: int = 10, pause_ms: int = 100) -> StreamingQuery:
-    """The original demo, live: paced letter and sentence sources through the standard graph into the store."""
+    """The letter-and-sentence demo, live: paced stand-in sources through the standard graph into the store."""
     from bucketeer.operators.stages import LETTERS, SENTENCES
 
     words = stand_in_stream(spark, "word", LETTERS, seed, tasks, pause_ms, 0)

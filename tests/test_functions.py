@@ -108,3 +108,29 @@ def test_draws_do_not_depend_on_partitioning(spark, parts, seed):
     a = sorted(df.select("id", seeded_index(seed, 5, F.col("id")).alias("d")).collect())
     b = sorted(spark.range(200).select("id", seeded_index(seed, 5, F.col("id")).alias("d")).collect())
     assert a == b
+
+
+def test_standard_graph_golden_rows(spark):
+    from bucketeer.operators.routing import standard_graph
+
+    at = dt.datetime(2024, 1, 1, 0, 0, 7, 179575)
+    # one event feeding both sources with the same sequence number
+    tuples = spark.createDataFrame(
+        [(0, "sentence", "i am at two with nature", at, at), (0, "word", "C", at, at)],
+        "tuple_id long, source string, word string, emitted_at timestamp, received_at timestamp")
+    got = {r["route"]: r for r in standard_graph(tuples, "worker-0/127.0.0.1").collect()}
+    expected = {
+        0: ("Mon Jan 01 00:00:09 UTC 2024", "Mon Jan 01 00:00:08 UTC 2024", "ba453126-a838-11ee-8000-010000000000",
+            "i am at two with nature!! exclaim1", "Saver"),
+        1: ("Mon Jan 01 00:00:10 UTC 2024", "Mon Jan 01 00:00:09 UTC 2024", "baddc7a6-a838-11ee-8001-010000000000",
+            "C!! exclaim2!! exclaim3", "Saver2"),
+        2: ("Mon Jan 01 00:00:09 UTC 2024", "Mon Jan 01 00:00:08 UTC 2024", "ba453126-a838-11ee-8002-010000000000",
+            "C!! exclaim2", "Saver3"),
+        3: ("Mon Jan 01 00:00:09 UTC 2024", "Mon Jan 01 00:00:08 UTC 2024", "ba453126-a838-11ee-8003-010000000000",
+            "i am at two with nature!! exclaim1", "Saver3"),
+    }
+    assert sorted(got) == [0, 1, 2, 3]
+    for route, row in expected.items():
+        r = got[route]
+        assert (r["minute"], r["processtime"], r["interaction_time"], r["value"], r["saverid"]) == row
+        assert r["host"] == "worker-0/127.0.0.1" and str(r["save_date"]) == "2024-01-01"

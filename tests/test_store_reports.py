@@ -29,6 +29,8 @@ CASES = [
     ("delivery_reconciliation", "DELIVERY_RECONCILIATION_SQL"),
     ("bucket_rank", "BUCKET_RANK_SQL"),
     ("time_range_read", "TIME_RANGE_READ_SQL"),
+    ("bucket_zone_split", "BUCKET_ZONE_SPLIT_SQL"),
+    ("host_clock_skew", "HOST_CLOCK_SKEW_SQL"),
 ]
 
 
