@@ -207,6 +207,9 @@ def position_tuples(tuples: DataFrame) -> DataFrame:
     return numbered.select((F.col("pos") - 1).alias("value"), "tuple_id", F.col("received_at").alias("timestamp"))
 
 
+POSITIONED_SCHEMA = "value BIGINT, tuple_id BIGINT, timestamp TIMESTAMP"
+
+
 def start_paced_replay(spark: SparkSession, positioned_folder: str, target: str, checkpoint: str,
                        rows_per_batch: int = 100, tasks: int = 10, mode: str = "bounded",
                        rows_per_second: int = 100) -> StreamingQuery:
@@ -234,11 +237,11 @@ def start_paced_replay(spark: SparkSession, positioned_folder: str, target: str,
             lo, hi = bounds[0], bounds[1]
         else:
             lo, hi = batch_id * rows_per_batch, (batch_id + 1) * rows_per_batch - 1
-        rows = spark.read.parquet(positioned_folder).filter(F.col("value").between(lo, hi))
-        out = rows.join(batch.select("value"), "value").withColumn(
-            "run", (F.col("value") / rows_per_batch).cast("int") + 1)
-        (out.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(target))
+        rows = spark.read.schema(POSITIONED_SCHEMA).parquet(positioned_folder).filter(F.col("value").between(lo, hi))
+        # the pacing source numbers its rows consecutively, so a batch is exactly the range lo..hi
+        out = rows.withColumn("run", (F.col("value") / rows_per_batch).cast("int") + 1)
+        # each batch owns one folder; a replayed batch rewrites only that folder
+        out.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
     writer = ticks.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if mode == "bounded":
