@@ -7,8 +7,9 @@ and writes through a sink that is safe to replay:
   with dynamic overwrite, so a replayed micro-batch replaces itself;
 * the upsert query merges each batch into the touched days under
   last-write-wins, which is idempotent;
-* running aggregates are written as versioned rows (``batch_id`` partitions
-  overwritten per batch) and read back newest version per key;
+* running aggregates are written as versioned rows (one ``batch_id=<n>``
+  folder per batch, rewritten if the batch is replayed) and read back newest
+  version per key;
 * deduplication uses Spark's state store bounded by a watermark on the
   landing time: redelivered copies repeat the whole row, landing time
   included, so the key ``(id, landing time)`` equals the id and state for old
@@ -39,8 +40,7 @@ def _trigger(writer, bounded: bool, interval: str = "1 second"):
 def _versioned_write(folder: str):
     """A foreachBatch sink writing each batch's rows under its batch id, replacing a replayed batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(folder))
+        batch.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
     return write
 
 
@@ -114,10 +114,8 @@ def start_late_split(stream: DataFrame, folders: dict[str, str], checkpoint: str
     routed = dedup_tuples(stream).withColumn("lane", lane(late_seconds)).withColumn("delay_seconds", delay)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("batch_id", F.lit(batch_id))
         for name, folder in folders.items():
-            (batch.filter(F.col("lane") == name).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(folder))
+            batch.filter(F.col("lane") == name).write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
     writer = routed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, bounded).start()
@@ -145,8 +143,8 @@ def start_upsert_store(stream: DataFrame, table: str, location: str, rejects: st
 
     def write(batch: DataFrame, batch_id: int) -> None:
         valid = is_v1_uuid(F.col("interaction_time"))
-        (batch.filter(~valid).withColumn("reason", F.lit("not_a_version1_key")).withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(rejects))
+        (batch.filter(~valid).withColumn("reason", F.lit("not_a_version1_key"))
+         .write.mode("overwrite").parquet(f"{rejects}/batch_id={batch_id}"))
         rows = batch.filter(valid).withColumn("save_date", F.to_date(uuid_instant(F.col("interaction_time"))))
         store.upsert_days(rows, table)
 
