@@ -59,3 +59,15 @@ def test_last_write_wins_ignores_order_split_and_repeats(spark, data, cut):
         candidates = [v for m, k, v, w in data if (m, k) == (r["minute"], r["interaction_time"]) and w == top]
         non_null = [v.encode() for v in candidates if v is not None]
         assert r["value"] == (max(non_null).decode() if non_null else None)
+
+
+def test_hot_group_is_spread_over_tasks(spark):
+    # nine rows in ten belong to one group
+    df = spark.range(20000).select(
+        F.when(F.col("id") % 10 == 0, F.concat(F.lit("g"), (F.col("id") % 7).cast("string"))).otherwise("hot")
+        .alias("g"), (F.col("id") * 7919 % 20000).alias("o"))
+    out = scan_sorted(df, ["g"], [("o", False)], position="pos")
+    hot_tasks = out.filter(F.col("g") == "hot").select(F.spark_partition_id().alias("p")).distinct().count()
+    assert hot_tasks > 1
+    hot = out.filter(F.col("g") == "hot").orderBy("o").select("pos").collect()
+    assert [r["pos"] for r in hot] == list(range(1, len(hot) + 1))
