@@ -66,8 +66,13 @@ def test_hot_group_is_spread_over_tasks(spark):
     df = spark.range(20000).select(
         F.when(F.col("id") % 10 == 0, F.concat(F.lit("g"), (F.col("id") % 7).cast("string"))).otherwise("hot")
         .alias("g"), (F.col("id") * 7919 % 20000).alias("o"))
-    out = scan_sorted(df, ["g"], [("o", False)], position="pos")
-    hot_tasks = out.filter(F.col("g") == "hot").select(F.spark_partition_id().alias("p")).distinct().count()
+    # small inputs are merged into one task by adaptive execution; keep the range partitions apart here
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = scan_sorted(df, ["g"], [("o", False)], position="pos")
+        hot_tasks = out.filter(F.col("g") == "hot").select(F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert hot_tasks > 1
     hot = out.filter(F.col("g") == "hot").orderBy("o").select("pos").collect()
     assert [r["pos"] for r in hot] == list(range(1, len(hot) + 1))
