@@ -43,3 +43,25 @@ def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Co
              .filter(F.col("_r") <= k).drop("_r", "_slice"))
     return (first.withColumn(rank_col, F.row_number().over(Window.partitionBy(*group_cols).orderBy(*order)))
             .filter(F.col(rank_col) <= k))
+
+
+# Session setting that fixes the number of range partitions of the library's sorts.
+SORT_PARTITIONS_SETTING = "bucketeer.sort.partitions"
+
+
+def range_partitions(df: DataFrame) -> int | None:
+    """The range partition count for a global sort of ``df``, or None for the session default.
+
+    By default sorts use ``spark.sql.shuffle.partitions`` (coalesced by
+    adaptive execution when small). Range partitions cannot be split at run
+    time, so for very large inputs set ``bucketeer.sort.partitions`` to about
+    input bytes / 256 MB; the count is read from the session without running
+    anything.
+    """
+    value = df.sparkSession.conf.get(SORT_PARTITIONS_SETTING, None)
+    return int(value) if value else None
+
+
+def range_partitioned(df: DataFrame, *order: Column) -> DataFrame:
+    n = range_partitions(df)
+    return df.repartitionByRange(n, *order) if n else df.repartitionByRange(*order)

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bucketeer.operators.common import range_partitioned
 from bucketeer.session import checkpoint_root, ship_package
 
 Order = Sequence[tuple[str, bool]]
@@ -104,7 +105,7 @@ def scan_sorted(df: DataFrame, group_cols: Sequence[str], order: Order, *,
     previous = list(previous)
     sort_exprs = _sort_exprs(group_cols, order)
 
-    laid_out = df.repartitionByRange(*sort_exprs).sortWithinPartitions(*sort_exprs).checkpoint(eager=True)
+    laid_out = range_partitioned(df, *sort_exprs).sortWithinPartitions(*sort_exprs).checkpoint(eager=True)
     with_pid = laid_out.withColumn("_pid", F.spark_partition_id())
 
     summary_schema = T.StructType([

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bucketeer.functions.timeuuid import uuid_instant
+from bucketeer.operators.common import range_partitioned
 from bucketeer.operators.keyed import STORE_KEY, STORE_VALUE_COLUMNS, last_write_wins
 
 # Columns of the store's table, in declaration order (partition column last).
@@ -86,7 +87,7 @@ def newest_first(df: DataFrame, day_col: str = "save_date") -> DataFrame:
     x = df if has_instant else df.withColumn("saved_at", uuid_instant(F.col("interaction_time")))
     order = [F.col(day_col).asc_nulls_first(), F.col("minute").asc_nulls_first(), F.col("saved_at").desc_nulls_last(),
              F.col("interaction_time").desc_nulls_last()]
-    x = x.repartitionByRange(*order).sortWithinPartitions(*order)
+    x = range_partitioned(x, *order).sortWithinPartitions(*order)
     return x if has_instant else x.drop("saved_at")
 
 
