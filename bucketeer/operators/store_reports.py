@@ -9,7 +9,6 @@ scan or the two-round top-k, never one task per bucket.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterator
 
 import pandas as pd
@@ -302,29 +301,25 @@ def hourly_load_forecast(hourly: DataFrame, history_days: int | None = None) ->
     """Forecast each saver's rows per hour of the day after its history.
 
     The model is the saver's hour-of-day profile: the mean rows in that hour
-    over the days of the history (hours without writes count as zero), for
-    the calendar day after the last day with any write.
+    over the days from its first to its last day with writes (hours without
+    writes count as zero), optionally only the last ``history_days`` days,
+    forecast for the calendar day after its last day.
     """
-    days = hourly.select(F.to_date("hour").alias("d"))
-    bounds = days.agg(F.min("d").alias("first_day"), F.max("d").alias("last_day")).first()
-    if bounds is None or bounds["first_day"] is None:
-        return hourly.select("saverid", F.col("hour").alias("forecast_hour"),
-                             F.lit(None).cast("double").alias("forecast_rows")).limit(0)
-    first_day, last_day = bounds["first_day"], bounds["last_day"]
+    day = F.to_date("hour")
+    spans = hourly.groupBy("saverid").agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"))
     if history_days:
-        first_day = max(first_day, last_day - dt.timedelta(days=history_days - 1))
-    span = (last_day - first_day).days + 1
-    window = hourly.filter((F.to_date("hour") >= F.lit(first_day)) & (F.to_date("hour") <= F.lit(last_day)))
-    profile = window.groupBy("saverid", F.hour("hour").alias("hour_of_day")).agg(
-        (F.sum("rows") / F.lit(float(span))).alias("forecast_rows"))
-    grid = (window.select("saverid").distinct()
-            .select("saverid", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour_of_day")))
-    next_day = F.to_timestamp(F.lit(str(last_day + dt.timedelta(days=1))))
+        spans = spans.withColumn("first_day", F.greatest("first_day", F.date_sub("last_day", history_days - 1)))
+    in_span = hourly.join(spans, "saverid").filter((day >= F.col("first_day")) & (day <= F.col("last_day")))
+    profile = in_span.groupBy("saverid", F.hour("hour").alias("hour_of_day")).agg(F.sum("rows").alias("total"))
+    grid = spans.select("saverid", "first_day", "last_day",
+                        F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour_of_day"))
+    span_days = F.datediff("last_day", "first_day") + 1
     return (grid.join(profile, ["saverid", "hour_of_day"], "left")
             .select("saverid",
-                    (next_day + F.make_interval(hours=F.col("hour_of_day"))).alias("forecast_hour"),
-                    F.coalesce(F.col("forecast_rows"), F.lit(0.0)).alias("forecast_rows"),
-                    F.lit(span).alias("history_days")))
+                    (F.to_timestamp(F.date_add("last_day", 1)) + F.make_interval(hours=F.col("hour_of_day")))
+                    .alias("forecast_hour"),
+                    (F.coalesce(F.col("total"), F.lit(0)) / span_days).cast("double").alias("forecast_rows"),
+                    span_days.alias("history_days")))
 
 
 def zone_split_buckets(writes: DataFrame) -> DataFrame:
