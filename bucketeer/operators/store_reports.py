@@ -22,7 +22,7 @@ from bucketeer.functions.timeuuid import (is_hex_uuid, ticks_to_instant, uuid_cl
 from bucketeer.operators.common import scalar, sized_broadcast, top_k_per_group
 from bucketeer.operators.keyed import last_write_wins
 from bucketeer.operators.ordered import scan_sorted
-from bucketeer.session import ship_package
+from bucketeer.session import checkpoint_root, ship_package
 
 # Tag chains each saver of the standard graph may store.
 STANDARD_SAVER_CHAINS = {
@@ -61,10 +61,17 @@ def throughput_spikes(writes: DataFrame, sigmas: float = 4.0) -> DataFrame:
 
 
 def hot_buckets(writes: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Buckets holding at least ``min_share`` of all distinct keys."""
+    """Buckets holding at least ``min_share`` of all distinct keys.
+
+    Keys are (bucket, key text) pairs, so the total is the sum of the
+    per-bucket counts: the per-bucket aggregate is materialised once in the
+    checkpoint folder and both the total and the report read it.
+    """
+    checkpoint_root(writes.sparkSession)
     per_bucket = writes.groupBy("minute").agg(
-        F.count_distinct("interaction_time").alias("keys"), F.count_distinct("saverid").alias("savers"))
-    total = scalar(writes.select(F.count_distinct("minute", "interaction_time")))
+        F.count_distinct("interaction_time").alias("keys"), F.count_distinct("saverid").alias("savers")
+    ).checkpoint(eager=True)
+    total = scalar(per_bucket.agg(F.sum("keys")))
     if not total:
         return per_bucket.select("minute", "keys", F.lit(None).cast("double").alias("share"), "savers").limit(0)
     return (per_bucket.filter(F.col("keys") >= F.lit(min_share * total))
