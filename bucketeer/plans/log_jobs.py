@@ -95,3 +95,30 @@ SELECT log_id, logged_at, CAST(logged_at AS DATE) AS log_date, host, component,
        split_part(message, chr(10), 1) AS first_line
 FROM d
 """
+
+
+def stage_emit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tuples each stage or source emitted per minute, recovered from debug log lines."""
+    return log_reports.stage_emit_rate(worker_log(spark, tables_dir))
+
+
+STAGE_EMIT_RATE_SQL = "WITH x AS (" + LOG_EMIT_EXTRACTION_SQL + """)
+SELECT emitter, date_trunc('minute', logged_at) AS minute_start, count(*) AS emits,
+       count(*) FILTER (WHERE word IS NULL) AS unparsed
+FROM x GROUP BY 1, 2
+"""
+
+
+def saver_write_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored against failed writes per saver and hour, from the worker log."""
+    return log_reports.write_outcomes(worker_log(spark, tables_dir))
+
+
+SAVER_WRITE_OUTCOMES_SQL = _DISTINCT_LINES + """
+SELECT component, date_trunc('hour', logged_at) AS hour,
+       count(*) FILTER (WHERE starts_with(message, 'stored row for ')) AS stored,
+       count(*) FILTER (WHERE starts_with(message, 'write failed for ')) AS failed,
+       count(*) FILTER (WHERE starts_with(message, 'write failed for ')) / count(*) AS failure_share
+FROM d WHERE starts_with(message, 'stored row for ') OR starts_with(message, 'write failed for ')
+GROUP BY 1, 2
+"""

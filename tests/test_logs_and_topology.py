@@ -13,6 +13,8 @@ CASES = [
     (log_jobs, "log_emit_extraction", "LOG_EMIT_EXTRACTION_SQL"),
     (log_jobs, "task_session_lifecycle", "TASK_SESSION_LIFECYCLE_SQL"),
     (log_jobs, "worker_log_events", "WORKER_LOG_EVENTS_SQL"),
+    (log_jobs, "stage_emit_rate", "STAGE_EMIT_RATE_SQL"),
+    (log_jobs, "saver_write_outcomes", "SAVER_WRITE_OUTCOMES_SQL"),
     (topology_jobs, "route_catalog", "ROUTE_CATALOG_SQL"),
     (topology_jobs, "topology_rows_per_tuple", "TOPOLOGY_ROWS_PER_TUPLE_SQL"),
     (topology_jobs, "topology_task_totals", "TOPOLOGY_TASK_TOTALS_SQL"),
