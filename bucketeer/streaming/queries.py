@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bucketeer.functions.timeuuid import is_v1_uuid, uuid_instant
-from bucketeer.operators import log_reports, routing, tuple_reports
+from bucketeer.operators import log_reports, routing
 from bucketeer.store import tables as store
 
 DEDUP_DELAY = "1 hour"
