@@ -14,6 +14,7 @@ _UNIT_BITS = 1 << 53
 
 
 def seeded_hash(seed: int, *identity: Column) -> Column:
+    """A 64-bit hash of the seed and the row identity; the base of every draw."""
     return F.xxhash64(F.lit(int(seed)), *identity)
 
 

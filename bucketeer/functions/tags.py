@@ -22,6 +22,7 @@ def tagged(word: Column, stage: str) -> Column:
 
 
 def tag_suffix(stages: list[str]) -> str:
+    """The text a chain of stages appends, e.g. ``!! exclaim2!! exclaim3``."""
     return "".join(TAG_SEPARATOR + s for s in stages)
 
 

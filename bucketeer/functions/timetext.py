@@ -101,4 +101,5 @@ def parse_iso_utc(text: Column) -> Column:
 
 
 def truncate_to_second(ts: Column) -> Column:
+    """The instant with its fraction of a second dropped."""
     return F.date_trunc("second", ts)

@@ -41,10 +41,12 @@ def time_uuid(ts: Column, route: Column, seq: Column) -> Column:
 
 
 def is_hex_uuid(key: Column) -> Column:
+    """True for 36 characters in 8-4-4-4-12 groups of hex digits (either case)."""
     return F.coalesce(key.rlike(HEX_UUID_RE), F.lit(False))
 
 
 def is_v1_uuid(key: Column) -> Column:
+    """True for a well-formed version-1 key with the RFC 4122 variant."""
     return F.coalesce(key.rlike(V1_UUID_RE), F.lit(False))
 
 
@@ -62,6 +64,7 @@ def uuid_ticks(key: Column) -> Column:
 
 def ticks_to_instant(ticks: Column) -> Column:
     # exact integer division: a double cannot hold 60-bit tick counts to the microsecond
+    """100-nanosecond ticks since 1582-10-15 as an instant, truncated to the microsecond."""
     micros = (ticks.cast("decimal(20,0)") / F.lit(10)).cast("long")
     return F.timestamp_micros(micros - F.lit(GREGORIAN_OFFSET_MICROS))
 
@@ -72,17 +75,21 @@ def uuid_instant(key: Column) -> Column:
 
 
 def uuid_version(key: Column) -> Column:
+    """The version digit (13th hex digit) of a well-formed key."""
     return F.when(is_hex_uuid(key), _hex(key, 15, 1).cast("int"))
 
 
 def uuid_variant(key: Column) -> Column:
+    """``rfc4122`` when the top two bits of the 17th hex digit are 10, else ``other``."""
     top = F.shiftright(_hex(key, 20, 1), 2)
     return F.when(is_hex_uuid(key), F.when(top == 2, F.lit("rfc4122")).otherwise(F.lit("other")))
 
 
 def uuid_clock_seq(key: Column) -> Column:
+    """The 14 low bits of the fourth group."""
     return _hex(key, 20, 4).bitwiseAND(F.lit(0x3FFF)).cast("int")
 
 
 def uuid_node(key: Column) -> Column:
+    """The last group (48 bits) as a number."""
     return _hex(key, 25, 12)

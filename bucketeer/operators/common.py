@@ -63,5 +63,6 @@ def range_partitions(df: DataFrame) -> int | None:
 
 
 def range_partitioned(df: DataFrame, *order: Column) -> DataFrame:
+    """``df`` range-partitioned on ``order`` with the configured partition count."""
     n = range_partitions(df)
     return df.repartitionByRange(n, *order) if n else df.repartitionByRange(*order)

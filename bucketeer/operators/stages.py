@@ -98,8 +98,10 @@ def stand_in_source(tuples: DataFrame, source: str, vocabulary: list[str], seed:
 
 
 def letter_source(tuples: DataFrame, seed: int = 42) -> DataFrame:
+    """The stand-in letter source over landed word tuples."""
     return stand_in_source(tuples, "word", LETTERS, seed)
 
 
 def sentence_source(tuples: DataFrame, seed: int = 42) -> DataFrame:
+    """The stand-in sentence source over landed sentence tuples."""
     return stand_in_source(tuples, "sentence", SENTENCES, seed)

@@ -33,6 +33,7 @@ STANDARD_SAVER_CHAINS = {
 
 
 def with_saved_at(df: DataFrame) -> DataFrame:
+    """Add the instant embedded in the key (null for keys that are not version 1)."""
     return df.withColumn("saved_at", uuid_instant(F.col("interaction_time")))
 
 
@@ -176,6 +177,7 @@ def _latencies(writes: DataFrame) -> DataFrame:
 
 
 def save_latency_by_hour(writes: DataFrame) -> DataFrame:
+    """Keys, mean and largest latency, and negative latencies per saver and UTC hour."""
     return _latencies(writes).groupBy("saverid", F.date_trunc("hour", "saved_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("row_count"),
         F.avg("latency").alias("avg_latency"),
@@ -204,6 +206,7 @@ def bucket_uuid_mismatch(writes: DataFrame) -> DataFrame:
 
 
 def stored_time_parse(writes: DataFrame) -> DataFrame:
+    """Bucket and stage-time texts parsed to instants, with the bucket re-rendered in UTC."""
     minute_at = parse_date_text(F.col("minute"))
     return writes.select("minute", "interaction_time", "writetime", minute_at.alias("minute_at"),
                          parse_date_text(F.col("processtime")).alias("processtime_at"),
@@ -211,6 +214,7 @@ def stored_time_parse(writes: DataFrame) -> DataFrame:
 
 
 def time_uuid_decode(writes: DataFrame) -> DataFrame:
+    """Version, variant, instant, clock sequence and node of every distinct key."""
     key = F.col("interaction_time")
     version = uuid_version(key)
     v1 = is_hex_uuid(key) & (version == 1)
@@ -225,6 +229,7 @@ def time_uuid_decode(writes: DataFrame) -> DataFrame:
 
 
 def tag_chain_parse(writes: DataFrame) -> DataFrame:
+    """Every distinct stored value split into payload and trailing stage tags."""
     v = F.col("value")
     return writes.select("value").distinct().select("value", strip_tags(v).alias("payload"), tag_list(v).alias("tags"))
 
@@ -299,6 +304,7 @@ def heavy_buckets(writes: DataFrame, counters: int = 2000, report_share: float =
 
 
 def hourly_keys(writes: DataFrame) -> DataFrame:
+    """Stored keys per saver and UTC hour of the key instant."""
     keyed = with_saved_at(last_write_wins(writes)).filter(F.col("saved_at").isNotNull())
     return keyed.groupBy("saverid", F.date_trunc("hour", "saved_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("rows"))

@@ -21,12 +21,14 @@ def clean_edges(edges: DataFrame) -> DataFrame:
 
 
 def graph_nodes(edges: DataFrame) -> DataFrame:
+    """Distinct (topology, node) pairs named by edges with a target."""
     e = clean_edges(edges)
     return (e.select("topology", F.col("from_node").alias("node"))
             .union(e.select("topology", F.col("to_node").alias("node"))).distinct())
 
 
 def sources_and_savers(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Nodes without incoming edges (sources) and without outgoing edges (savers)."""
     e = clean_edges(edges)
     nodes = graph_nodes(edges)
     incoming = e.select("topology", F.col("to_node").alias("node")).distinct()
@@ -68,6 +70,7 @@ def simple_paths(edges: DataFrame, starts: DataFrame, max_hops: int | None = Non
 
 
 def route_catalog(edges: DataFrame) -> DataFrame:
+    """Every simple source-to-saver path of each graph with its tag suffix."""
     sources, _ = sources_and_savers(edges)
     paths = simple_paths(edges, sources)
     inner = F.slice("path", 2, F.greatest(F.size("path") - 2, F.lit(0)))
@@ -78,6 +81,7 @@ def route_catalog(edges: DataFrame) -> DataFrame:
 
 
 def rows_per_tuple(edges: DataFrame) -> DataFrame:
+    """Paths and distinct savers reached from each source of each graph."""
     sources, _ = sources_and_savers(edges)
     routes = route_catalog(edges)
     per_source = routes.groupBy("topology", "source").agg(F.count(F.lit(1)).alias("rows_per_tuple"),
@@ -88,6 +92,7 @@ def rows_per_tuple(edges: DataFrame) -> DataFrame:
 
 
 def task_totals(edges: DataFrame) -> DataFrame:
+    """Node, edge, source and saver counts and declared tasks per graph."""
     all_names = (edges.select("topology", F.col("from_node").alias("node"))
                  .union(edges.select("topology", F.col("to_node").alias("node"))).filter(F.col("node").isNotNull()))
     nodes = all_names.groupBy("topology").agg(F.count_distinct("node").alias("nodes"))

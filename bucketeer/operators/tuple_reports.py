@@ -92,6 +92,7 @@ def burst_sessions(tuples: DataFrame, gap_seconds: float = 30.0) -> DataFrame:
 
 
 def emit_rates(tuples: DataFrame) -> DataFrame:
+    """Tuples, first and last emit and the average emit rate of each source task."""
     rows = distinct_tuples(tuples)
     span = F.unix_micros(F.max("emitted_at")) - F.unix_micros(F.min("emitted_at"))
     out = rows.groupBy(*TASK).agg(
@@ -106,6 +107,7 @@ def emit_rates(tuples: DataFrame) -> DataFrame:
 
 
 def sliding_rate(tuples: DataFrame, length: str = "60 seconds", slide: str = "30 seconds") -> DataFrame:
+    """Distinct tuples per source in sliding event-time windows."""
     rows = distinct_tuples(tuples).filter(F.col("emitted_at").isNotNull())
     w = F.window("emitted_at", length, slide)
     return (rows.groupBy("source", w.alias("w")).agg(F.count(F.lit(1)).alias("tuples"))
@@ -113,6 +115,7 @@ def sliding_rate(tuples: DataFrame, length: str = "60 seconds", slide: str = "30
 
 
 def payload_profile(tuples: DataFrame, long_chars: int = 10_000) -> DataFrame:
+    """Payload counts, emptiness, lengths in code points and spacing per source."""
     rows = distinct_tuples(tuples)
     n = F.char_length("word")
     return rows.groupBy("source").agg(
@@ -169,6 +172,7 @@ def distinct_payloads(tuples: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def arrival_lag(tuples: DataFrame, late_seconds: float = 600.0) -> DataFrame:
+    """Landing lag per source and emit hour: tuples, late tuples, largest and mean lag."""
     rows = distinct_tuples(tuples).filter(F.col("emitted_at").isNotNull())
     lag = (F.unix_micros("received_at") - F.unix_micros("emitted_at")) / F.lit(1_000_000.0)
     return rows.withColumn("lag", lag).groupBy("source", F.date_trunc("hour", "emitted_at").alias("hour")).agg(
@@ -177,6 +181,7 @@ def arrival_lag(tuples: DataFrame, late_seconds: float = 600.0) -> DataFrame:
 
 
 def date_parse(tuples: DataFrame) -> DataFrame:
+    """The source clock text parsed (store text or ISO form) and its skew from the emit second."""
     text_at = parse_date_text(F.col("date"))
     iso_at = parse_iso_utc(F.col("date"))
     rows = distinct_tuples(tuples).select("tuple_id", "emitted_at", text_at.alias("text_at"), iso_at.alias("iso_at"))
@@ -189,6 +194,7 @@ def date_parse(tuples: DataFrame) -> DataFrame:
 
 
 def time_buckets(tuples: DataFrame) -> DataFrame:
+    """Each tuple's one-second bucket text in UTC and New York time."""
     return distinct_tuples(tuples).select("tuple_id", bucket_text(F.col("emitted_at"), "UTC").alias("bucket_utc"),
                                           bucket_text(F.col("emitted_at"), "America/New_York").alias("bucket_new_york"))
 

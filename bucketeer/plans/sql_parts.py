@@ -18,12 +18,14 @@ ZONE_OFFSET_SQL = ("CASE {z} WHEN 'UTC' THEN 0 WHEN 'GMT' THEN 0 WHEN 'EST' THEN
 
 
 def saved_at_sql(col: str = "interaction_time") -> str:
+    """SQL for the instant inside a version-1 key, null for other keys."""
     ticks = (f"((('0x' || substr({col}, 16, 3))::BIGINT << 48) | (('0x' || substr({col}, 10, 4))::BIGINT << 32)"
              f" | ('0x' || substr({col}, 1, 8))::BIGINT)")
     return f"(CASE WHEN regexp_matches({col}, {V1_RE}) THEN make_timestamp(({ticks} // 10) - 12219292800000000) END)"
 
 
 def parse_text_sql(col: str) -> str:
+    """SQL parsing a store date text with a known zone, null otherwise."""
     def g(i: int) -> str:
         return f"regexp_extract({col}, {DATE_TEXT_RE}, {i})"
 

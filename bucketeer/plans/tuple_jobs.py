@@ -276,6 +276,7 @@ def time_uuid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_error_isolation_status(tuples: DataFrame) -> DataFrame:
+    """Accepted or rejected, with the reason, for every distinct tuple."""
     reason = tuple_reports.validation_reason()
     return (tuple_reports.distinct_tuples(tuples).withColumn("reason", reason)
             .withColumn("status", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")))

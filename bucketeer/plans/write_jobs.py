@@ -25,6 +25,7 @@ STORE_DATABASE = "bucketeer_store"
 
 
 def fresh_table(spark: SparkSession, name: str) -> tuple[str, str]:
+    """A new table name in the store database and a fresh folder for it."""
     return f"{STORE_DATABASE}.{name}_{uuid.uuid4().hex[:8]}", fresh_folder(spark, name)
 
 
@@ -74,6 +75,7 @@ def generated_topology_run(spark: SparkSession, tables_dir: str, seed: int = 42,
 # ---- store tables ---------------------------------------------------------------------------
 
 def with_save_date(writes: DataFrame) -> DataFrame:
+    """Write-log rows with the UTC day of their key instant."""
     return writes.withColumn("save_date", store.save_date_of_key())
 
 

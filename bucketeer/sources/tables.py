@@ -79,6 +79,7 @@ SCHEMAS = {
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """The Parquet file of a table in a tables folder."""
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
@@ -89,22 +90,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def saver_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store's write log."""
     return read_table(spark, tables_dir, "saver_writes")
 
 
 def emitted_tuples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed source tuples."""
     return read_table(spark, tables_dir, "emitted_tuples")
 
 
 def worker_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Worker log lines."""
     return read_table(spark, tables_dir, "worker_log")
 
 
 def worker_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The host registry."""
     return read_table(spark, tables_dir, "worker_hosts")
 
 
 def topology_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared stream graph edges."""
     return read_table(spark, tables_dir, "topology_edges")
 
 

@@ -77,6 +77,7 @@ def bootstrap_table(spark: SparkSession, table: str, columns: Sequence[tuple[str
 
 
 def table_location(spark: SparkSession, table: str) -> str:
+    """The folder a catalog table lives in."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quoted(table)}").filter(F.col("col_name") == "Location").collect()
     return rows[0]["data_type"]
 

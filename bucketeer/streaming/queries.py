@@ -53,6 +53,7 @@ def latest_versions(spark: SparkSession, folder: str, key: list[str]) -> DataFra
 
 
 def dedup_tuples(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
+    """Drop redelivered copies in the state store, bounded by a watermark on the landing time."""
     return stream.withWatermark("received_at", delay).dropDuplicates(["tuple_id", "received_at"])
 
 
@@ -103,6 +104,7 @@ def start_tuple_dedup(stream: DataFrame, target: str, checkpoint: str, bounded:
 
 
 def lane(late_seconds: float = 600.0) -> Column:
+    """``no_time``, ``late`` (landing delay over the limit) or ``on_time``."""
     delay = (F.unix_micros("received_at") - F.unix_micros("emitted_at")) / F.lit(1_000_000.0)
     return F.when(F.col("emitted_at").isNull(), "no_time").when(delay > late_seconds, "late").otherwise("on_time")
 
