@@ -145,3 +145,37 @@ def test_generated_live_run_stores_two_rows_per_tuple(spark):
     assert rows.count() > 0
     assert per_tuple.filter("count != 2").count() == 0
     assert rows.select("interaction_time").distinct().count() == rows.count()
+
+
+def _split_table(spark, tables_dir: str, name: str, order: str, parts: int) -> str:
+    """Split one table, in ``order``, into several files of a new landing folder."""
+    folder = fresh_folder(spark, f"landing_{name}")
+    os.makedirs(folder)
+    table = pq.read_table(os.path.join(tables_dir, f"{name}.parquet")).sort_by(order)
+    step = -(-table.num_rows // parts)
+    for i in range(parts):
+        pq.write_table(table.slice(i * step, step), os.path.join(folder, f"part-{i:03d}.parquet"))
+    return folder
+
+
+def test_running_aggregates_over_several_batches_equal_batch(spark, odd_dir):
+    con = duck(odd_dir)
+    writes = _split_table(spark, odd_dir, "saver_writes", "writetime", 4)
+    rows_folder, keys_folder = fresh_folder(spark, "rows"), fresh_folder(spark, "keys")
+    for q in queries.start_bucket_counts(read_stream(spark, writes, "saver_writes", max_files_per_trigger=1),
+                                         rows_folder, keys_folder, fresh_folder(spark, "bc_cp")):
+        q.awaitTermination()
+    counts = queries.latest_versions(spark, rows_folder, ["minute"]).join(
+        queries.latest_versions(spark, keys_folder, ["minute"]), "minute").select("minute", "row_count", "keys")
+    assert_same(counts, con, stream_jobs.STREAMING_BUCKET_COUNTS_SQL)
+
+    log = _split_table(spark, odd_dir, "worker_log", "log_id", 4)
+    windows, state = fresh_folder(spark, "win"), fresh_folder(spark, "state")
+    queries.start_error_windows(read_stream(spark, log, "worker_log", max_files_per_trigger=1), windows,
+                                fresh_folder(spark, "win_cp")).awaitTermination()
+    queries.start_session_state(read_stream(spark, log, "worker_log", max_files_per_trigger=1), state,
+                                fresh_folder(spark, "state_cp")).awaitTermination()
+    assert_same(queries.latest_versions(spark, windows, ["component", "window_start"]), con,
+                stream_jobs.STREAMING_ERROR_RATE_WINDOWS_SQL)
+    assert_same(queries.latest_versions(spark, state, ["host", "component", "task"]), con,
+                stream_jobs.TASK_SESSION_STATE_STREAM_SQL)
