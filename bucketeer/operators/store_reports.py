@@ -358,3 +358,24 @@ def host_clock_skew(writes: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("keys"), F.count_if(F.col("skew") != 0).alias("skewed_keys"),
         F.min("skew").alias("min_skew_seconds"), F.max("skew").alias("max_skew_seconds"),
         F.avg("skew").alias("avg_skew_seconds"))
+
+
+def retry_chains(writes: DataFrame) -> DataFrame:
+    """Every distinct write of a key written more than once, in write order, with the gap to the previous write.
+
+    One row per write rather than a collected list, so a key retried a huge
+    number of times is numbered by the range-partitioned scan instead of
+    being gathered in one task.
+    """
+    distinct_rows = writes.distinct()
+    repeated = (distinct_rows.groupBy("minute", "interaction_time").agg(F.count(F.lit(1)).alias("n"))
+                .filter(F.col("n") >= 2).select("minute", "interaction_time"))
+    chain = distinct_rows.join(repeated, ["minute", "interaction_time"], "left_semi")
+    ordered = scan_sorted(chain, ["minute", "interaction_time"],
+                          [("writetime", False), ("host", False), ("saverid", False), ("value", False),
+                           ("processtime", False)],
+                          position="attempt", previous=["writetime", "value"])
+    return ordered.select(
+        "minute", "interaction_time", "attempt", "writetime", "host", "saverid", "value", "processtime",
+        (F.col("writetime") - F.col("prev_writetime")).alias("micros_since_previous"),
+        (F.col("prev_value").isNotNull() & ~F.col("value").eqNullSafe(F.col("prev_value"))).alias("value_changed"))

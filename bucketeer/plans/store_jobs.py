@@ -400,3 +400,23 @@ SELECT host, date_trunc('hour', saved_at) AS hour, count(*) AS keys, count(*) FI
        min(skew) AS min_skew_seconds, max(skew) AS max_skew_seconds, avg(skew) AS avg_skew_seconds
 FROM k GROUP BY 1, 2
 """
+
+
+def saver_retry_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each write of a key written more than once, numbered in write order, with its delay and whether the value changed."""
+    return store_reports.retry_chains(saver_writes(spark, tables_dir))
+
+
+SAVER_RETRY_CHAINS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM saver_writes),
+r AS (SELECT minute, interaction_time FROM d GROUP BY ALL HAVING count(*) >= 2),
+c AS (SELECT d.* FROM d SEMI JOIN r ON d.minute = r.minute AND d.interaction_time = r.interaction_time),
+o AS (SELECT *, row_number() OVER w AS attempt, lag(writetime) OVER w AS pw, lag(value) OVER w AS pv
+      FROM c WINDOW w AS (PARTITION BY minute, interaction_time
+                          ORDER BY writetime, host NULLS FIRST, saverid NULLS FIRST, value NULLS FIRST,
+                                   processtime NULLS FIRST))
+SELECT minute, interaction_time, attempt, writetime, host, saverid, value, processtime,
+       writetime - pw AS micros_since_previous,
+       (pv IS NOT NULL AND value IS DISTINCT FROM pv) AS value_changed
+FROM o
+"""

@@ -31,6 +31,7 @@ CASES = [
     ("time_range_read", "TIME_RANGE_READ_SQL"),
     ("bucket_zone_split", "BUCKET_ZONE_SPLIT_SQL"),
     ("host_clock_skew", "HOST_CLOCK_SKEW_SQL"),
+    ("saver_retry_chains", "SAVER_RETRY_CHAINS_SQL"),
 ]
 
 
