@@ -98,3 +98,14 @@ def test_time_uuid_keys_are_unique_and_decode(spark, odd_dir):
         u = uuidlib.UUID(r["interaction_time"])
         assert u.version == 1 and u.variant == uuidlib.RFC_4122
         assert u.time == r["us"] * 10 + 0x01B21DD213814000
+
+
+def test_rebalance_sizes_are_exact(spark):
+    from bucketeer.operators.routing import rebalance
+
+    rows = spark.range(10000).repartition(7)
+    out = rebalance(rows, 3)
+    sizes = sorted(r["n"] for r in out.groupBy("task_slot").agg(F.count("*").alias("n")).collect())
+    assert sizes == [3333, 3333, 3334]
+    per_task = sorted(out.rdd.glom().map(len).collect())
+    assert per_task == [3333, 3333, 3334]
