@@ -26,8 +26,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bucketeer.functions.draws import seeded_choice
+from bucketeer.functions.timetext import bucket_text
 from bucketeer.functions.timeuuid import is_v1_uuid, uuid_instant
 from bucketeer.operators import log_reports, routing
+from bucketeer.operators.ordered import scan_sorted
+from bucketeer.operators.stages import LETTERS, SENTENCES
 from bucketeer.store import tables as store
 
 DEDUP_DELAY = "1 hour"
@@ -200,8 +204,6 @@ def start_event_windows(stream: DataFrame, target: str, checkpoint: str, bounded
 
 def position_tuples(tuples: DataFrame) -> DataFrame:
     """Every landed row (copies included) numbered from 0 in landing order, then tuple id."""
-    from bucketeer.operators.ordered import scan_sorted
-
     rows = tuples.select("tuple_id", "received_at")
     numbered = scan_sorted(rows, [], [("received_at", False), ("tuple_id", False)], position="pos")
     return numbered.select((F.col("pos") - 1).alias("value"), "tuple_id", F.col("received_at").alias("timestamp"))
@@ -229,16 +231,15 @@ def start_paced_replay(spark: SparkSession, positioned_folder: str, target: str,
                  .option("numPartitions", tasks).load())
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # a micro-batch of the pacing source carries the positions after the previous batches'
         if mode == "live":
             bounds = batch.agg(F.min("value"), F.max("value")).first()
             if bounds is None or bounds[0] is None:
                 return
             lo, hi = bounds[0], bounds[1]
         else:
+            # the pacing source numbers rows consecutively: batch k holds k * rows_per_batch onwards
             lo, hi = batch_id * rows_per_batch, (batch_id + 1) * rows_per_batch - 1
         rows = spark.read.schema(POSITIONED_SCHEMA).parquet(positioned_folder).filter(F.col("value").between(lo, hi))
-        # the pacing source numbers its rows consecutively, so a batch is exactly the range lo..hi
         out = rows.withColumn("run", (F.col("value") / rows_per_batch).cast("int") + 1)
         # each batch owns one folder; a replayed batch rewrites only that folder
         out.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
@@ -256,9 +257,6 @@ def stand_in_stream(spark: SparkSession, source: str, vocabulary: list[str], see
     Tuple ids interleave the sources (id = rate value * sources + source_index)
     so tuples of different sources never share an id.
     """
-    from bucketeer.functions.draws import seeded_choice
-    from bucketeer.functions.timetext import bucket_text
-
     rate = (spark.readStream.format("rate").option("rowsPerSecond", max(1, tasks * 1000 // pause_ms))
             .option("numPartitions", tasks).load())
     tuple_id = F.col("value") * F.lit(sources) + F.lit(source_index)
@@ -272,8 +270,6 @@ def stand_in_stream(spark: SparkSession, source: str, vocabulary: list[str], see
 def start_generated_live(spark: SparkSession, table: str, location: str, checkpoint: str, host: str,
                          seed: int = 42, tasks: int = 10, pause_ms: int = 100) -> StreamingQuery:
     """The letter-and-sentence demo, live: paced stand-in sources through the standard graph into the store."""
-    from bucketeer.operators.stages import LETTERS, SENTENCES
-
     words = stand_in_stream(spark, "word", LETTERS, seed, tasks, pause_ms, 0)
     sentences = stand_in_stream(spark, "sentence", SENTENCES, seed, tasks, pause_ms, 1)
     return start_ingest(words.unionByName(sentences), table, location, checkpoint, host, bounded=False)
