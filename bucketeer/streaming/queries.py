@@ -214,14 +214,15 @@ POSITIONED_SCHEMA = "value BIGINT, tuple_id BIGINT, timestamp TIMESTAMP"
 
 def start_paced_replay(spark: SparkSession, positioned_folder: str, target: str, checkpoint: str,
                        rows_per_batch: int = 100, tasks: int = 10, mode: str = "bounded",
-                       rows_per_second: int = 100) -> StreamingQuery:
+                       rows_per_second: int = 100, total_rows: int | None = None) -> StreamingQuery:
     """Replay positioned rows as a stream at a capped pace.
 
     ``bounded`` processes the next ``rows_per_batch`` rows and stops (later
     runs on the checkpoint continue); ``drain`` keeps taking batches of that
     size until stopped; ``live`` emits at most ``rows_per_second`` rows a
     second over ``tasks`` partitions. Each output row keeps its replay
-    position ``value`` and ``run = value div rows_per_batch + 1``.
+    position ``value`` and ``run = value div rows_per_batch + 1``. With
+    ``total_rows`` given, batches past the last position write nothing.
     """
     if mode == "live":
         ticks = (spark.readStream.format("rate").option("rowsPerSecond", rows_per_second)
@@ -239,6 +240,8 @@ def start_paced_replay(spark: SparkSession, positioned_folder: str, target: str,
         else:
             # the pacing source numbers rows consecutively: batch k holds k * rows_per_batch onwards
             lo, hi = batch_id * rows_per_batch, (batch_id + 1) * rows_per_batch - 1
+        if total_rows is not None and lo >= total_rows:
+            return
         rows = spark.read.schema(POSITIONED_SCHEMA).parquet(positioned_folder).filter(F.col("value").between(lo, hi))
         out = rows.withColumn("run", (F.col("value") / rows_per_batch).cast("int") + 1)
         # each batch owns one folder; a replayed batch rewrites only that folder
