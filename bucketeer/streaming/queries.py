@@ -22,6 +22,8 @@ then stop. Otherwise the query keeps running on a processing-time trigger.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,6 +32,7 @@ from bucketeer.functions.draws import seeded_choice
 from bucketeer.functions.timetext import bucket_text
 from bucketeer.functions.timeuuid import is_v1_uuid, uuid_instant
 from bucketeer.operators import log_reports, routing
+from bucketeer.operators.keyed import last_write_wins
 from bucketeer.operators.ordered import scan_sorted
 from bucketeer.operators.stages import LETTERS, SENTENCES
 from bucketeer.store import tables as store
@@ -276,3 +279,69 @@ def start_generated_live(spark: SparkSession, table: str, location: str, checkpo
     words = stand_in_stream(spark, "word", LETTERS, seed, tasks, pause_ms, 0)
     sentences = stand_in_stream(spark, "sentence", SENTENCES, seed, tasks, pause_ms, 1)
     return start_ingest(words.unionByName(sentences), table, location, checkpoint, host, bounded=False)
+
+
+VERSIONED_STORE_COLUMNS = store.STORE_COLUMNS[:-1] + [("save_date", "DATE"), ("batch_id", "BIGINT")]
+
+
+def start_upsert_log(stream: DataFrame, table: str, location: str, rejects: str, checkpoint: str,
+                     bounded: bool = True) -> StreamingQuery:
+    """Keyed upserts as an append-only, versioned store: work per micro-batch stays proportional to the batch.
+
+    Each micro-batch reduces its own rows to one per key (last write wins)
+    and writes them into its own ``(save_date, batch_id)`` partitions,
+    replacing them on a replay. ``read_keyed`` merges the versions at read
+    time and ``compact_versions`` folds a day's versions into one; because
+    the merge is idempotent, readers get the same rows before, during and
+    after a compaction.
+    """
+    spark = stream.sparkSession
+    store.bootstrap_table(spark, table, VERSIONED_STORE_COLUMNS, location, ["save_date", "batch_id"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        valid = is_v1_uuid(F.col("interaction_time"))
+        (batch.filter(~valid).withColumn("reason", F.lit("not_a_version1_key"))
+         .write.mode("overwrite").parquet(f"{rejects}/batch_id={batch_id}"))
+        rows = (last_write_wins(batch.filter(valid), count_col=None)
+                .withColumn("save_date", F.to_date(uuid_instant(F.col("interaction_time"))))
+                .withColumn("batch_id", F.lit(batch_id).cast("long")))
+        batch.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        columns = batch.sparkSession.table(table).columns
+        store.newest_first(rows).select(*columns).write.insertInto(table, overwrite=True)
+
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _trigger(writer, bounded).start()
+
+
+def read_keyed(spark: SparkSession, table: str) -> DataFrame:
+    """The versioned store read as one row per key under last-write-wins."""
+    rows = spark.table(table)
+    merged = last_write_wins(rows, key=["minute", "interaction_time", "save_date"], count_col=None)
+    return merged.select(*[name for name, _ in store.STORE_COLUMNS])
+
+
+def compact_versions(spark: SparkSession, table: str, day: str, compacted_id: int = -1) -> None:
+    """Fold one day's versions into a single version, then drop the folded ones.
+
+    The folded rows are written first, under ``compacted_id``; only then are
+    the older partitions of that day dropped, so a reader never misses a row.
+    """
+    day_rows = spark.table(table).filter(F.col("save_date") == F.lit(day).cast("date"))
+    old_ids = [r[0] for r in day_rows.select("batch_id").distinct().collect() if r[0] != compacted_id]
+    merged = (last_write_wins(day_rows, key=["minute", "interaction_time", "save_date"], count_col=None)
+              .withColumn("batch_id", F.lit(compacted_id).cast("long")))
+    folder = f"{store.table_location(spark, table)}/_versions/{day}-{uuid_suffix()}"
+    columns = spark.table(table).columns
+    store.newest_first(merged).select(*columns).drop("save_date", "batch_id").write.parquet(folder)
+    spec = f"save_date='{day}', batch_id={compacted_id}"
+    quoted = ".".join(f"`{p}`" for p in table.split("."))
+    spark.sql(f"ALTER TABLE {quoted} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{folder}'")
+    spark.sql(f"ALTER TABLE {quoted} PARTITION ({spec}) SET LOCATION '{folder}'")
+    for old in old_ids:
+        spark.sql(f"ALTER TABLE {quoted} DROP IF EXISTS PARTITION (save_date='{day}', batch_id={old})")
+    spark.catalog.refreshTable(table)
+
+
+def uuid_suffix() -> str:
+    """A short random name part for new version folders."""
+    return uuid.uuid4().hex[:12]

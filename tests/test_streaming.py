@@ -179,3 +179,16 @@ def test_running_aggregates_over_several_batches_equal_batch(spark, odd_dir):
                 stream_jobs.STREAMING_ERROR_RATE_WINDOWS_SQL)
     assert_same(queries.latest_versions(spark, state, ["host", "component", "task"]), con,
                 stream_jobs.TASK_SESSION_STATE_STREAM_SQL)
+
+
+def test_versioned_upsert_store_equals_keyed_rows_and_survives_compaction(spark, odd_dir):
+    writes = _split_table(spark, odd_dir, "saver_writes", "writetime", 3)
+    table, location = "bucketeer_store.versioned_check", fresh_folder(spark, "versioned")
+    queries.start_upsert_log(read_stream(spark, writes, "saver_writes", max_files_per_trigger=1), table, location,
+                             fresh_folder(spark, "v_rejects"), fresh_folder(spark, "v_cp")).awaitTermination()
+    con = duck(odd_dir)
+    assert_same(queries.read_keyed(spark, table), con, stream_jobs.STREAMING_UPSERT_STORE_SQL)
+    assert spark.table(table).filter("save_date = DATE'2026-03-04'").select("batch_id").distinct().count() > 1
+    queries.compact_versions(spark, table, "2026-03-04")
+    assert spark.table(table).filter("save_date = DATE'2026-03-04'").select("batch_id").distinct().count() == 1
+    assert_same(queries.read_keyed(spark, table), con, stream_jobs.STREAMING_UPSERT_STORE_SQL)
