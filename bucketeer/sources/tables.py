@@ -1,7 +1,8 @@
 """Explicit schemas and readers for the store's tables and logs.
 
-Every reader passes its schema, so no job depends on inference and a landing
-folder with a drifting file fails loudly instead of changing types.
+Every reader passes its schema, so no job depends on inference: a file whose
+column types drift fails at read time instead of silently changing a job's
+types, and a missing column reads as null.
 """
 
 from __future__ import annotations
