@@ -103,3 +103,15 @@ def parse_iso_utc(text: Column) -> Column:
 def truncate_to_second(ts: Column) -> Column:
     """The instant with its fraction of a second dropped."""
     return F.date_trunc("second", ts)
+
+
+def zone_name_at(ts: Column, zone: Column) -> Column:
+    """The short zone name an instant is written with in a per-row zone (null for zones not in ``RENDER_ZONES``)."""
+    def lookup(index: int) -> Column:
+        items = []
+        for name, spec in RENDER_ZONES.items():
+            items += [F.lit(name), F.lit(spec[index])]
+        return F.element_at(F.create_map(*items), zone)
+
+    offset_minutes = (F.unix_micros(F.from_utc_timestamp(ts, zone)) - F.unix_micros(ts)) / F.lit(60_000_000)
+    return F.when(offset_minutes == lookup(0), lookup(1)).otherwise(lookup(2))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bucketeer.functions.tags import strip_tags, tag_list
-from bucketeer.functions.timetext import bucket_text, parse_date_text
+from bucketeer.functions.timetext import bucket_text, parse_date_text, zone_name_at
 from bucketeer.functions.timeuuid import (is_hex_uuid, ticks_to_instant, uuid_clock_seq, uuid_instant,
                                           uuid_node, uuid_ticks, uuid_variant, uuid_version)
 from bucketeer.operators.common import scalar, sized_broadcast, top_k_per_group
@@ -379,3 +379,17 @@ def retry_chains(writes: DataFrame) -> DataFrame:
         "minute", "interaction_time", "attempt", "writetime", "host", "saverid", "value", "processtime",
         (F.col("writetime") - F.col("prev_writetime")).alias("micros_since_previous"),
         (F.col("prev_value").isNotNull() & ~F.col("value").eqNullSafe(F.col("prev_value"))).alias("value_changed"))
+
+
+def host_zone_audit(writes: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Per registered host: stored keys whose bucket text carries the zone its registered time zone gives."""
+    registry = hosts.groupBy("host").agg(F.first("time_zone").alias("time_zone"))
+    keyed = with_saved_at(last_write_wins(writes)).filter(F.col("saved_at").isNotNull())
+    joined = keyed.join(sized_broadcast(registry), "host")
+    written = F.regexp_extract(F.col("minute"), r" ([A-Za-z]+) \d{4}$", 1)
+    expected = zone_name_at(F.col("saved_at"), F.col("time_zone"))
+    return joined.groupBy("host", "time_zone").agg(
+        F.count(F.lit(1)).alias("keys"),
+        F.count_if(written == expected).alias("matching"),
+        F.count_if(~F.coalesce(written == expected, F.lit(False))).alias("mismatching"),
+        F.sort_array(F.collect_set(written)).alias("zones_written"))

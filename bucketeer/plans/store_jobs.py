@@ -418,3 +418,29 @@ SELECT minute, interaction_time, attempt, writetime, host, saverid, value, proce
        (pv IS NOT NULL AND value IS DISTINCT FROM pv) AS value_changed
 FROM o
 """
+
+
+def host_zone_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per registered host, stored keys whose bucket text uses the zone its registry entry implies, and the zones seen."""
+    return store_reports.host_zone_audit(saver_writes(spark, tables_dir), worker_hosts(spark, tables_dir))
+
+
+HOST_ZONE_AUDIT_SQL = LWW_CTE + f"""
+, h AS (SELECT host, any_value(time_zone) AS time_zone FROM worker_hosts GROUP BY host),
+s AS (SELECT l.host, h.time_zone, {SAVED_AT} AS saved_at,
+             regexp_extract(l.minute, ' ([A-Za-z]+) \\d{{4}}$', 1) AS written
+      FROM lww l JOIN h ON l.host = h.host),
+e AS (SELECT *, (epoch(timezone(time_zone, saved_at::TIMESTAMPTZ)) - epoch(saved_at)) / 60 AS off FROM s
+      WHERE saved_at IS NOT NULL),
+x AS (SELECT *, CASE time_zone
+        WHEN 'UTC' THEN 'UTC'
+        WHEN 'America/New_York' THEN CASE WHEN off = -300 THEN 'EST' ELSE 'EDT' END
+        WHEN 'Europe/London' THEN CASE WHEN off = 0 THEN 'GMT' ELSE 'BST' END
+        WHEN 'Europe/Berlin' THEN CASE WHEN off = 60 THEN 'CET' ELSE 'CEST' END
+        WHEN 'Asia/Kolkata' THEN 'IST'
+        WHEN 'Australia/Sydney' THEN CASE WHEN off = 600 THEN 'AEST' ELSE 'AEDT' END END AS expected FROM e)
+SELECT host, time_zone, count(*) AS keys, count(*) FILTER (WHERE written = expected) AS matching,
+       count(*) FILTER (WHERE written IS DISTINCT FROM expected OR expected IS NULL) AS mismatching,
+       list_sort(list_distinct(list(written))) AS zones_written
+FROM x GROUP BY host, time_zone
+"""

@@ -32,6 +32,7 @@ CASES = [
     ("bucket_zone_split", "BUCKET_ZONE_SPLIT_SQL"),
     ("host_clock_skew", "HOST_CLOCK_SKEW_SQL"),
     ("saver_retry_chains", "SAVER_RETRY_CHAINS_SQL"),
+    ("host_zone_audit", "HOST_ZONE_AUDIT_SQL"),
 ]
 
 
