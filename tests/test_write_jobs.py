@@ -128,3 +128,11 @@ def test_standard_graph_is_one_narrow_stage(spark, odd_dir):
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "Generate explode" in plan
+
+
+def test_filters_and_column_pruning_reach_the_scan(spark, odd_dir):
+    letters = tuple_jobs.letter_source(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(source), EqualTo(source,word)]" in letters
+    counts = store_jobs.bucket_row_counts(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    read_schema = counts[counts.index("ReadSchema"):].split("\n")[0]
+    assert "value" not in read_schema and "processtime" not in read_schema
