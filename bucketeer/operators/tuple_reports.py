@@ -211,3 +211,22 @@ def validation_reason(source_col: str = "source", time_col: str = "emitted_at"):
     """Why a landed tuple cannot be routed: unknown source first, then a missing emit time."""
     return (F.when(~F.coalesce(F.col(source_col).isin(*ROUTED_SOURCES), F.lit(False)), "unknown_source")
             .when(F.col(time_col).isNull(), "missing_emitted_at"))
+
+
+def landing_health(tuples: DataFrame, late_seconds: float = 600.0) -> DataFrame:
+    """Per run and source: distinct tuples, redelivered copies, tuples lost before landing, late and untimed tuples."""
+    rows = tuples.groupBy("run_id", "source").agg(F.count(F.lit(1)).alias("rows"))
+    distinct = distinct_tuples(tuples)
+    lag = (F.unix_micros("received_at") - F.unix_micros("emitted_at")) / F.lit(1_000_000.0)
+    per_run = distinct.groupBy("run_id", "source").agg(
+        F.count(F.lit(1)).alias("tuples"),
+        F.count_if(lag > late_seconds).alias("late"),
+        F.count_if(F.col("emitted_at").isNull()).alias("untimed"))
+    lost = seq_gaps(tuples).groupBy("run_id", "source").agg(F.sum("missing").cast("long").alias("lost"))
+    key = ["run_id", "source"]
+    joined = per_run.join(rows, [per_run[k].eqNullSafe(rows[k]) for k in key]).select(
+        *[per_run[k] for k in key], "tuples", "rows", "late", "untimed")
+    joined = joined.join(lost, [joined[k].eqNullSafe(lost[k]) for k in key], "left").select(
+        *[joined[k] for k in key], "tuples", (F.col("rows") - F.col("tuples")).alias("copies"),
+        F.coalesce(F.col("lost"), F.lit(0)).cast("long").alias("lost"), "late", "untimed")
+    return joined

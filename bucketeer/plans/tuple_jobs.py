@@ -308,3 +308,24 @@ SELECT tuple_id, coalesce(text_at, iso_at) AS date_at,
        CASE WHEN text_at IS NOT NULL THEN 'text' WHEN iso_at IS NOT NULL THEN 'iso' END AS date_format
 FROM p
 """
+
+
+def landing_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and source: tuples, redelivered copies, tuples lost before landing, late and untimed tuples."""
+    return tuple_reports.landing_health(emitted_tuples(spark, tables_dir))
+
+
+LANDING_HEALTH_SQL = """
+WITH r AS (SELECT run_id, source, count(*) AS rows FROM emitted_tuples GROUP BY ALL),
+d AS (SELECT * FROM emitted_tuples QUALIFY row_number() OVER (PARTITION BY tuple_id) = 1),
+t AS (SELECT run_id, source, count(*) AS tuples,
+             count(*) FILTER (WHERE (epoch_us(received_at) - epoch_us(emitted_at)) / 1e6 > 600) AS late,
+             count(*) FILTER (WHERE emitted_at IS NULL) AS untimed FROM d GROUP BY ALL),
+s AS (SELECT DISTINCT run_id, source, task, seq FROM emitted_tuples),
+g AS (SELECT run_id, source, seq - coalesce(lag(seq) OVER (PARTITION BY run_id, source, task ORDER BY seq), -1) - 1
+             AS missing FROM s),
+l AS (SELECT run_id, source, sum(missing)::BIGINT AS lost FROM g WHERE missing > 0 GROUP BY ALL)
+SELECT t.run_id, t.source, t.tuples, r.rows - t.tuples AS copies, coalesce(l.lost, 0) AS lost, t.late, t.untimed
+FROM t JOIN r ON t.run_id IS NOT DISTINCT FROM r.run_id AND t.source IS NOT DISTINCT FROM r.source
+LEFT JOIN l ON t.run_id IS NOT DISTINCT FROM l.run_id AND t.source IS NOT DISTINCT FROM l.source
+"""

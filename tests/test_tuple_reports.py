@@ -27,6 +27,7 @@ CASES = [
     ("payload_variant_frequency", "PAYLOAD_VARIANT_FREQUENCY_SQL"),
     ("event_arrival_lag", "EVENT_ARRIVAL_LAG_SQL"),
     ("time_bucket", "TIME_BUCKET_SQL"),
+    ("landing_health", "LANDING_HEALTH_SQL"),
 ]
 
 
