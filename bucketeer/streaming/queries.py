@@ -18,6 +18,10 @@ and writes through a sink that is safe to replay:
 
 ``bounded=True`` runs ``trigger(availableNow=True)``: process what has landed,
 then stop. Otherwise the query keeps running on a processing-time trigger.
+
+Each query owns its target folders or tables: a replayed micro-batch replaces
+only the ``batch_id=<n>`` output its own earlier attempt wrote, so give every
+query a dedicated target together with its checkpoint.
 """
 
 from __future__ import annotations
