@@ -192,3 +192,24 @@ def test_versioned_upsert_store_equals_keyed_rows_and_survives_compaction(spark,
     queries.compact_versions(spark, table, "2026-03-04")
     assert spark.table(table).filter("save_date = DATE'2026-03-04'").select("batch_id").distinct().count() == 1
     assert_same(queries.read_keyed(spark, table), con, stream_jobs.STREAMING_UPSERT_STORE_SQL)
+
+
+def test_ingest_replay_after_crash_between_write_and_commit(spark, odd_dir):
+    landing = _landing(spark, odd_dir, 2)
+    table, location = "bucketeer_store.crash_check", fresh_folder(spark, "crash_table")
+    checkpoint = fresh_folder(spark, "crash_cp")
+    queries.start_ingest(read_stream(spark, landing, "emitted_tuples", max_files_per_trigger=1), table, location,
+                         checkpoint, "h").awaitTermination()
+    before = sorted(map(tuple, spark.table(table).collect()))
+    # fault injection: forget that the last micro-batch was committed, as if the query died after its write
+    commits = sorted(int(name) for name in os.listdir(os.path.join(checkpoint, "commits")) if name.isdigit())
+    for name in (str(commits[-1]), f".{commits[-1]}.crc"):
+        path = os.path.join(checkpoint, "commits", name)
+        if os.path.exists(path):
+            os.remove(path)
+    queries.start_ingest(read_stream(spark, landing, "emitted_tuples", max_files_per_trigger=1), table, location,
+                         checkpoint, "h").awaitTermination()
+    spark.catalog.refreshTable(table)
+    after = sorted(map(tuple, spark.table(table).collect()))
+    assert after == before
+    assert str(commits[-1]) in os.listdir(os.path.join(checkpoint, "commits"))
