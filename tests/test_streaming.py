@@ -200,7 +200,7 @@ def test_ingest_replay_after_crash_between_write_and_commit(spark, odd_dir):
     checkpoint = fresh_folder(spark, "crash_cp")
     queries.start_ingest(read_stream(spark, landing, "emitted_tuples", max_files_per_trigger=1), table, location,
                          checkpoint, "h").awaitTermination()
-    before = sorted(map(tuple, spark.table(table).collect()))
+    before = sorted(map(tuple, spark.table(table).collect()), key=repr)
     # fault injection: forget that the last micro-batch was committed, as if the query died after its write
     commits = sorted(int(name) for name in os.listdir(os.path.join(checkpoint, "commits")) if name.isdigit())
     for name in (str(commits[-1]), f".{commits[-1]}.crc"):
@@ -210,6 +210,28 @@ def test_ingest_replay_after_crash_between_write_and_commit(spark, odd_dir):
     queries.start_ingest(read_stream(spark, landing, "emitted_tuples", max_files_per_trigger=1), table, location,
                          checkpoint, "h").awaitTermination()
     spark.catalog.refreshTable(table)
-    after = sorted(map(tuple, spark.table(table).collect()))
+    after = sorted(map(tuple, spark.table(table).collect()), key=repr)
     assert after == before
     assert str(commits[-1]) in os.listdir(os.path.join(checkpoint, "commits"))
+
+
+def test_upsert_replay_after_crash_between_write_and_commit(spark, odd_dir):
+    writes = _split_table(spark, odd_dir, "saver_writes", "writetime", 2)
+    table, location = "bucketeer_store.upsert_crash", fresh_folder(spark, "upsert_crash")
+    rejects, checkpoint = fresh_folder(spark, "upsert_crash_rejects"), fresh_folder(spark, "upsert_crash_cp")
+
+    def run():
+        queries.start_upsert_store(read_stream(spark, writes, "saver_writes", max_files_per_trigger=1), table,
+                                   location, rejects, checkpoint).awaitTermination()
+        spark.catalog.refreshTable(table)
+        return sorted(map(tuple, spark.table(table).collect()), key=repr)
+
+    before = run()
+    # fault injection: forget that the last micro-batch was committed, as if the query died after its write
+    last = max(int(name) for name in os.listdir(os.path.join(checkpoint, "commits")) if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        path = os.path.join(checkpoint, "commits", name)
+        if os.path.exists(path):
+            os.remove(path)
+    assert run() == before
+    assert_same(spark.table(table), duck(odd_dir), stream_jobs.STREAMING_UPSERT_STORE_SQL)
