@@ -9,9 +9,11 @@ session without that setting gets a private folder of its own.
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 
@@ -73,23 +75,10 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(root, "work", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-_SHIPPED: set[str] = set()
-
-
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on executors for pandas-based operators.
+    """Let executors run this package's functions without having it installed.
 
-    Equivalent to ``--py-files``: the package is zipped once per application
-    into the shared checkpoint folder and added to every executor's path.
+    Functions of the package are then serialised whole into each Python task
+    instead of by import path, so nothing is written to any folder.
     """
-    sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
-        return
-    import shutil
-
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(checkpoint_root(spark), "pyfiles", f"bucketeer-{uuid.uuid4().hex[:8]}")
-    archive = shutil.make_archive(target, "zip", root_dir=os.path.dirname(package_dir), base_dir="bucketeer")
-    sc.addPyFile(archive)
-    _SHIPPED.add(app)
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
