@@ -114,6 +114,18 @@ def _cells(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes.astype(np.int64) & (bits - 1)).astype(np.int64)
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int) -> DataFrame:
+    """Join each row to the one row of its group without gathering a large group in one task.
+
+    ``groups`` has one row per ``key`` with the group's row count in ``size``. At
+    most a thousand groups can hold over a thousandth of ``total`` rows each, so
+    those are broadcast; only rows of other groups are shuffled. Rows without a
+    group are dropped.
+    """
+    large = F.broadcast(groups.where(F.col(size) * 1000 > total))
+    return rows.join(large, key).unionByName(rows.join(large.select(key), key, "left_anti").join(groups, key))
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z only."""
     return F.translate(text, ASCII_UPPER, ASCII_LOWER)

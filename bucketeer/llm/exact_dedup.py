@@ -17,12 +17,13 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from bucketeer.llm.common import in_filter, key_filter, map_batches, materialise, table, text_bytes
+from bucketeer.llm.common import in_filter, join_groups, key_filter, materialise, table, text_bytes
 from bucketeer.session import ship_package
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def text_sha256(text: pa.Array) -> pa.Array:
     """Lower-case hex SHA-256 of each text in UTF-8, lower-cased A to Z first (bytes.lower leaves the rest)."""
     return pa.array([hashlib.sha256(x.lower()).hexdigest() for x in text_bytes(text)], pa.string())
@@ -61,8 +62,7 @@ def copy_groups(documents: DataFrame) -> DataFrame:
     shared = rows.where("repeated")
     groups = shared.groupBy("text_sha256").agg(F.max(F.struct("doc_id", "row_no")).alias("keep"),
                                                F.count(F.lit(1)).alias("group_size"))
-    # A group holding much of the table is one row on the right; adaptive execution splits its left side.
-    grouped = shared.join(groups, "text_sha256").select(
+    grouped = join_groups(shared, groups, "text_sha256", "group_size", hashed.count()).select(
         "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size",
         (F.col("row_no") == F.col("keep.row_no")).alias("kept"), "text_sha256")
     return unique.unionByName(grouped)
@@ -74,9 +74,10 @@ def drop_copies(documents: DataFrame) -> DataFrame:
     repeats = repeat_filter(hashed)
     rows = possibly_repeated(
         documents.select(F.struct("*").alias("row"), text_sha256("text").alias("text_sha256")), repeats)
-    keep = possibly_repeated(hashed, repeats).where("repeated").groupBy("text_sha256").agg(
-        F.max("doc_id").alias("keep_id"))
-    shared = rows.where("repeated").join(keep, "text_sha256").where(F.col("row.doc_id").eqNullSafe(F.col("keep_id")))
+    kept = possibly_repeated(hashed, repeats).where("repeated").groupBy("text_sha256").agg(F.max("doc_id").alias("doc_id"))
+    # Joined on both columns, the copies of a large group spread over all tasks.
+    shared = rows.where("repeated").join(kept, (rows.text_sha256 == kept.text_sha256) & rows.row.doc_id.eqNullSafe(kept.doc_id),
+                                         "left_semi")
     return rows.where(~F.col("repeated")).select("row.*").unionByName(
         shared.dropDuplicates(["text_sha256"]).select("row.*"))
 
