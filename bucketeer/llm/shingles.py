@@ -46,6 +46,32 @@ def _word_hashes(text: bytes) -> np.ndarray:
     return _mixed(np.add.reduceat(BYTE_VALUE[raw[inside]] * powers[place], first))
 
 
+#: ASCII characters other than letters and digits end words that are taken without punctuation.
+IN_LETTER_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+
+
+def letter_word_features(text: bytes, starts: tuple[int, ...] = (4, 5, 6)) -> np.ndarray:
+    """Sorted distinct 32-bit hashes of a text's words, without punctuation, and of their first bytes."""
+    raw = np.frombuffer(text, np.uint8)
+    found = []
+    for begin in range(0, len(raw), SLICE_BYTES):  # a word across two slices counts as two
+        part = raw[begin:begin + SLICE_BYTES]
+        inside = IN_LETTER_WORD[part]
+        edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+        lengths = edges[1::2] - edges[::2]
+        if not len(lengths):
+            continue
+        first = np.cumsum(lengths) - lengths
+        powers = np.cumprod(np.full(lengths.max(), _STEP))
+        terms = BYTE_VALUE[part[inside]] * powers[np.arange(first[-1] + lengths[-1]) - np.repeat(first, lengths)]
+        found.append(_mixed(np.add.reduceat(terms, first)))
+        sums = np.concatenate([[np.uint64(0)], np.cumsum(terms)])
+        for size in starts:
+            at = first[lengths >= size]
+            found.append(_mixed(sums[at + size] - sums[at] + np.uint64(size)))
+    return np.unique((np.concatenate(found) >> np.uint64(32)).astype(np.uint32)) if found else np.empty(0, np.uint32)
+
+
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> _SHIFT)) * _MIX
     return x ^ (x >> _SHIFT)
