@@ -120,7 +120,7 @@ def repeated_shingles(documents: DataFrame) -> DataFrame:
         keys, settled, counts = joined("keys", np.int64), joined("settled", np.uint32), joined("counts", np.uint32)
         kept = np.zeros(len(keys), bool)
         kept[np.unique(keys, return_index=True)[1]] = True  # copies in other blocks don't count again
-        owner = np.repeat(np.arange(len(keys)), counts)
+        owner = np.repeat(np.arange(len(keys), dtype=np.int32), counts)
         mine = kept[owner]
         prints, owner = joined("prints", np.uint32)[mine], owner[mine]
         known = np.unique(joined("known", np.uint32))
@@ -273,7 +273,7 @@ def divide_skip(sets: list[np.ndarray], threshold: int = THRESHOLD) -> list[tupl
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and component_id (smallest doc_id reachable by links) of every document."""
+    """doc_id, row_key, n_shingles and component_id (smallest doc_id reachable by links) of every document."""
     ship_package(documents.sparkSession)
     described = describe_sets(documents)
     sets = candidate_sets(documents, described)
@@ -286,11 +286,30 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     groups = first.groupBy("component").agg(F.min("first_id").alias("component_id"))
     groups = first.join(groups, "component").select("set_key", "copies", "component_id")
     filled = join_groups(described.where("n_shingles > 0"), groups, "set_key", "copies", described.count()).select(
-        "doc_id", "n_shingles", "component_id")
+        "doc_id", "row_key", "n_shingles", "component_id")
     return filled.unionByName(described.where("n_shingles = 0").select(
-        "doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+        "doc_id", "row_key", "n_shingles", F.col("doc_id").alias("component_id")))
+
+
+def drop_near_copies(documents: DataFrame) -> DataFrame:
+    """One document of each group that links connect, with all columns: that with the smallest doc_id.
+
+    Documents without words link with nothing and all stay.
+    """
+    dropped = materialise(near_duplicates(documents).where("n_shingles > 0 and doc_id <> component_id").select("row_key"), "near-copies")
+    rows = key_filter(dropped, dropped.count())
+
+    @F.arrow_udf("boolean")
+    def may_be_dropped(key: pa.Array) -> pa.Array:
+        return pa.array(in_filter(key.to_numpy(zero_copy_only=False), rows.value))
+
+    # Most documents are certainly kept and stay where they are; the others are looked up.
+    marked = documents.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_key")).withColumn(
+        "marked", may_be_dropped("row_key"))
+    unsure = marked.where("marked").join(dropped, "row_key", "left_anti")
+    return marked.where(~F.col("marked")).select("row.*").unionByName(unsure.select("row.*"))
 
 
 def near_duplicate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the component of near copies it belongs to."""
-    return near_duplicates(table(spark, tables_dir, "documents"))
+    return near_duplicates(table(spark, tables_dir, "documents")).drop("row_key")
