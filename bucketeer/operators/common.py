@@ -1,4 +1,4 @@
-"""Small building blocks shared by the reports: checked broadcasts, scalars, top-k."""
+"""Small building blocks shared by the reports: scalars, top-k."""
 
 from __future__ import annotations
 
@@ -7,20 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest row count of a dimension table that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def sized_broadcast(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``limit_rows`` rows.
-
-    Above the limit the frame is returned unchanged, leaving the join strategy
-    to the optimizer (a shuffled join, with skew splitting under adaptive execution).
-    """
-    n = df.limit(limit_rows + 1).count()
-    return F.broadcast(df) if n <= limit_rows else df
-
-
 def scalar(df: DataFrame):
     """The single value of a one-row, one-column aggregate."""
     row = df.first()

@@ -19,7 +19,7 @@ from bucketeer.functions.tags import strip_tags, tag_list
 from bucketeer.functions.timetext import bucket_text, parse_date_text, zone_name_at
 from bucketeer.functions.timeuuid import (is_hex_uuid, ticks_to_instant, uuid_clock_seq, uuid_instant,
                                           uuid_node, uuid_ticks, uuid_variant, uuid_version)
-from bucketeer.operators.common import scalar, sized_broadcast, top_k_per_group
+from bucketeer.operators.common import scalar, top_k_per_group
 from bucketeer.operators.keyed import last_write_wins
 from bucketeer.operators.ordered import scan_sorted
 from bucketeer.session import checkpoint_root, ship_package
@@ -146,7 +146,7 @@ def host_activity(writes: DataFrame, hosts: DataFrame) -> DataFrame:
     registry = hosts.groupBy("host").agg(F.first("rack").alias("rack"), F.first("time_zone").alias("time_zone"),
                                          F.first("retired_at").alias("retired_at"))
     keyed = with_saved_at(last_write_wins(writes))
-    joined = keyed.join(sized_broadcast(registry.withColumn("listed", F.lit(True))), "host", "left")
+    joined = keyed.join(registry.withColumn("listed", F.lit(True)), "host", "left")
     return joined.groupBy("host").agg(
         F.count(F.lit(1)).alias("keys"),
         F.min("saved_at").alias("first_saved"),
@@ -378,14 +378,14 @@ def retry_chains(writes: DataFrame) -> DataFrame:
     return ordered.select(
         "minute", "interaction_time", "attempt", "writetime", "host", "saverid", "value", "processtime",
         (F.col("writetime") - F.col("prev_writetime")).alias("micros_since_previous"),
-        (F.col("prev_value").isNotNull() & ~F.col("value").eqNullSafe(F.col("prev_value"))).alias("value_changed"))
+        ((F.col("attempt") > 1) & ~F.col("value").eqNullSafe(F.col("prev_value"))).alias("value_changed"))
 
 
 def host_zone_audit(writes: DataFrame, hosts: DataFrame) -> DataFrame:
     """Per registered host: stored keys whose bucket text carries the zone its registered time zone gives."""
     registry = hosts.groupBy("host").agg(F.first("time_zone").alias("time_zone"))
     keyed = with_saved_at(last_write_wins(writes)).filter(F.col("saved_at").isNotNull())
-    joined = keyed.join(sized_broadcast(registry), "host")
+    joined = keyed.join(registry, "host")
     written = F.regexp_extract(F.col("minute"), r" ([A-Za-z]+) \d{4}$", 1)
     expected = zone_name_at(F.col("saved_at"), F.col("time_zone"))
     return joined.groupBy("host", "time_zone").agg(

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bucketeer.functions.tags import TAG_SEPARATOR, payload_text
-from bucketeer.operators.common import sized_broadcast
 
 
 def clean_edges(edges: DataFrame) -> DataFrame:
@@ -38,7 +37,7 @@ def sources_and_savers(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     return sources, savers
 
 
-def simple_paths(edges: DataFrame, starts: DataFrame, max_hops: int | None = None) -> DataFrame:
+def simple_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """All paths from the ``starts`` (topology, node) that never repeat a node and end at a saver.
 
     Each round extends the frontier by one edge; the frontier is checkpointed
@@ -50,8 +49,6 @@ def simple_paths(edges: DataFrame, starts: DataFrame, max_hops: int | None = Non
     savers = savers.select(F.col("topology").alias("s_topology"), F.col("node").alias("s_node")).checkpoint(eager=True)
     frontier = starts.select("topology", F.array("node").alias("path"), F.col("node").alias("last"))
     found = []
-    hops = 0
-    limit = max_hops if max_hops is not None else e.count() + 1
     while True:
         found.append(frontier.join(savers, (F.col("topology") == F.col("s_topology"))
                                    & (F.col("last") == F.col("s_node"))).select("topology", "path"))
@@ -59,8 +56,7 @@ def simple_paths(edges: DataFrame, starts: DataFrame, max_hops: int | None = Non
                 .filter(~F.array_contains(F.col("path"), F.col("e_to")))
                 .select("topology", F.concat(F.col("path"), F.array(F.col("e_to"))).alias("path"),
                         F.col("e_to").alias("last"))).checkpoint(eager=True)
-        hops += 1
-        if hops > limit or step.isEmpty():
+        if step.isEmpty():
             break
         frontier = step
     out = found[0]
@@ -167,6 +163,6 @@ def apply_topology(edges: DataFrame, tuples: DataFrame, topology: str) -> DataFr
     catalog = paths.select(F.element_at("path", 1).alias("source"), "path",
                            F.element_at("path", -1).alias("saverid"), suffix.alias("suffix"))
     distinct = tuples.groupBy("tuple_id").agg(F.first("source").alias("source"), F.first("word").alias("word"))
-    joined = distinct.join(sized_broadcast(catalog), "source")
+    joined = distinct.join(catalog, "source")
     return joined.select(F.lit(topology).alias("topology"), F.col("tuple_id").alias("seq"), "path", "saverid",
                          F.concat(payload_text(F.col("word")), F.col("suffix")).alias("value"))

@@ -415,7 +415,7 @@ o AS (SELECT *, row_number() OVER w AS attempt, lag(writetime) OVER w AS pw, lag
                                    processtime NULLS FIRST))
 SELECT minute, interaction_time, attempt, writetime, host, saverid, value, processtime,
        writetime - pw AS micros_since_previous,
-       (pv IS NOT NULL AND value IS DISTINCT FROM pv) AS value_changed
+       (attempt > 1 AND value IS DISTINCT FROM pv) AS value_changed
 FROM o
 """
 

@@ -41,8 +41,6 @@ from bucketeer.operators.ordered import scan_sorted
 from bucketeer.operators.stages import LETTERS, SENTENCES
 from bucketeer.store import tables as store
 
-DEDUP_DELAY = "1 hour"
-
 
 def _trigger(writer, bounded: bool, interval: str = "1 second"):
     return writer.trigger(availableNow=True) if bounded else writer.trigger(processingTime=interval)
@@ -63,9 +61,13 @@ def latest_versions(spark: SparkSession, folder: str, key: list[str]) -> DataFra
     return newest.select(*key, *[F.col("v")[c].alias(c) for c in values])
 
 
-def dedup_tuples(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop redelivered copies in the state store, bounded by a watermark on the landing time."""
-    return stream.withWatermark("received_at", delay).dropDuplicates(["tuple_id", "received_at"])
+def dedup_tuples(stream: DataFrame) -> DataFrame:
+    """Drop redelivered copies by tuple id.
+
+    The state store keeps every id, without a watermark, so files may arrive in
+    any order and no tuple is taken for late.
+    """
+    return stream.dropDuplicates(["tuple_id"])
 
 
 INGEST_COLUMNS = [c for c in store.PIPELINE_COLUMNS[:-1]] + [("save_date", "DATE"), ("batch_id", "BIGINT")]
@@ -88,28 +90,27 @@ def ingest_writer(table: str, host: str):
 
 
 def start_ingest(stream: DataFrame, table: str, location: str, checkpoint: str, host: str,
-                 bounded: bool = True, name: str | None = None, delay: str = DEDUP_DELAY) -> StreamingQuery:
+                 bounded: bool = True, name: str | None = None) -> StreamingQuery:
     """Run the standard graph over landing tuples into ``table``, each tuple's rows stored once.
 
     One query serves all savers. Redelivered copies are dropped in the state
-    store (bounded by a watermark on the landing time), so a copy arriving
+    store, whatever order files arrive in, so a copy arriving
     any number of batches later is still dropped and each batch's work stays
     proportional to the batch. Rows carry the id of the batch that wrote them,
     and a replayed batch replaces its own partitions.
     """
     spark = stream.sparkSession
     store.bootstrap_table(spark, table, INGEST_COLUMNS, location, ["save_date", "batch_id"])
-    writer = (dedup_tuples(stream, delay).writeStream.foreachBatch(ingest_writer(table, host))
+    writer = (dedup_tuples(stream).writeStream.foreachBatch(ingest_writer(table, host))
               .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
     return _trigger(writer, bounded).start()
 
 
-def start_tuple_dedup(stream: DataFrame, target: str, checkpoint: str, bounded: bool = True,
-                      delay: str = DEDUP_DELAY) -> StreamingQuery:
+def start_tuple_dedup(stream: DataFrame, target: str, checkpoint: str, bounded: bool = True) -> StreamingQuery:
     """Drop redelivered copies from a tuple stream into a Parquet folder (exactly once)."""
-    writer = (dedup_tuples(stream, delay).writeStream.format("parquet").option("path", target)
+    writer = (dedup_tuples(stream).writeStream.format("parquet").option("path", target)
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, bounded).start()
 
@@ -127,8 +128,10 @@ def start_late_split(stream: DataFrame, folders: dict[str, str], checkpoint: str
     routed = dedup_tuples(stream).withColumn("lane", lane(late_seconds)).withColumn("delay_seconds", delay)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # else the deduplication would run again for every lane
         for name, folder in folders.items():
             batch.filter(F.col("lane") == name).write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+        batch.unpersist()
 
     writer = routed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, bounded).start()
@@ -166,9 +169,9 @@ def start_upsert_store(stream: DataFrame, table: str, location: str, rejects: st
 
 
 def start_error_windows(stream: DataFrame, folder: str, checkpoint: str, bounded: bool = True,
-                        width: str = "5 minutes", delay: str = "10 minutes") -> StreamingQuery:
+                        width: str = "5 minutes") -> StreamingQuery:
     """Lines and write failures per component in fixed windows of log time."""
-    lines = stream.withWatermark("logged_at", delay).dropDuplicates(["log_id", "logged_at"])
+    lines = stream.dropDuplicates(["log_id"])
     counts = lines.groupBy("component", F.window("logged_at", width).alias("w")).agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(log_reports.is_failure(F.col("message"))).alias("failures"))
     shaped = counts.select("component", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -178,12 +181,11 @@ def start_error_windows(stream: DataFrame, folder: str, checkpoint: str, bounded
     return _trigger(writer, bounded).start()
 
 
-def start_session_state(stream: DataFrame, folder: str, checkpoint: str, bounded: bool = True,
-                        delay: str = "10 minutes") -> StreamingQuery:
+def start_session_state(stream: DataFrame, folder: str, checkpoint: str, bounded: bool = True) -> StreamingQuery:
     """Whether each component task has an open session, from its latest lifecycle line."""
     lines = (stream.filter(F.col("message").isin(log_reports.SESSION_OPENED, log_reports.SESSION_CLOSED)
                            & F.col("component").isNotNull())
-             .withWatermark("logged_at", delay).dropDuplicates(["log_id", "logged_at"]))
+             .dropDuplicates(["log_id"]))
     state = lines.groupBy("host", "component", "task").agg(
         F.max(F.struct("logged_at", "log_id", "message")).alias("last"),
         F.count_if(F.col("message") == log_reports.SESSION_OPENED).alias("opens"))

@@ -147,11 +147,11 @@ def test_generated_live_run_stores_two_rows_per_tuple(spark):
     assert rows.select("interaction_time").distinct().count() == rows.count()
 
 
-def _split_table(spark, tables_dir: str, name: str, order: str, parts: int) -> str:
+def _split_table(spark, tables_dir: str, name: str, order: str, parts: int, direction: str = "ascending") -> str:
     """Split one table, in ``order``, into several files of a new landing folder."""
     folder = fresh_folder(spark, f"landing_{name}")
     os.makedirs(folder)
-    table = pq.read_table(os.path.join(tables_dir, f"{name}.parquet")).sort_by(order)
+    table = pq.read_table(os.path.join(tables_dir, f"{name}.parquet")).sort_by([(order, direction)])
     step = -(-table.num_rows // parts)
     for i in range(parts):
         pq.write_table(table.slice(i * step, step), os.path.join(folder, f"part-{i:03d}.parquet"))
@@ -181,6 +181,27 @@ def test_running_aggregates_over_several_batches_equal_batch(spark, odd_dir):
                 stream_jobs.TASK_SESSION_STATE_STREAM_SQL)
 
 
+def test_files_arriving_newest_first_lose_no_rows(spark, odd_dir):
+    con = duck(odd_dir)
+    log = _split_table(spark, odd_dir, "worker_log", "logged_at", 3, "descending")
+    landing = _split_table(spark, odd_dir, "emitted_tuples", "received_at", 3, "descending")
+    windows, state, lanes = (fresh_folder(spark, x) for x in ("win", "state", "lanes"))
+    folders = {x: f"{lanes}/{x}" for x in ("on_time", "late", "no_time")}
+    queries.start_error_windows(read_stream(spark, log, "worker_log", max_files_per_trigger=1), windows,
+                                fresh_folder(spark, "win_cp")).awaitTermination()
+    queries.start_session_state(read_stream(spark, log, "worker_log", max_files_per_trigger=1), state,
+                                fresh_folder(spark, "state_cp")).awaitTermination()
+    queries.start_late_split(read_stream(spark, landing, "emitted_tuples", max_files_per_trigger=1), folders,
+                             fresh_folder(spark, "lanes_cp")).awaitTermination()
+    assert_same(queries.latest_versions(spark, windows, ["component", "window_start"]), con,
+                stream_jobs.STREAMING_ERROR_RATE_WINDOWS_SQL)
+    assert_same(queries.latest_versions(spark, state, ["host", "component", "task"]), con,
+                stream_jobs.TASK_SESSION_STATE_STREAM_SQL)
+    split = [spark.read.parquet(x) for x in folders.values()]
+    ids = split[0].select("tuple_id").union(split[1].select("tuple_id")).union(split[2].select("tuple_id"))
+    assert ids.count() == emitted_tuples(spark, odd_dir).select("tuple_id").distinct().count()
+
+
 def test_versioned_upsert_store_equals_keyed_rows_and_survives_compaction(spark, odd_dir):
     writes = _split_table(spark, odd_dir, "saver_writes", "writetime", 3)
     table, location = "bucketeer_store.versioned_check", fresh_folder(spark, "versioned")
