@@ -22,8 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from bucketeer.llm.common import table
-from bucketeer.session import ship_package
+from bucketeer.llm.common import prepare_python, table
 
 # No alternative runs past the next "<", so that broken markup takes linear time.
 MARKUP = re.compile(
@@ -179,7 +178,7 @@ def main_text(html: pa.Array) -> pa.Array:
 
 def extract_articles(pages: DataFrame) -> DataFrame:
     """page_id, url, text and its length for every page."""
-    ship_package(pages.sparkSession)
+    prepare_python(pages.sparkSession)
     return pages.select("page_id", "url", main_text("html").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -21,8 +21,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bucketeer.llm.common import table
-from bucketeer.session import ship_package
+from bucketeer.llm.common import prepare_python, table
 
 #: Split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -78,7 +77,7 @@ def encode_text(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
 
 def encode(documents: DataFrame, rank_path: str) -> DataFrame:
     """doc_id and token_ids of every document."""
-    ship_package(documents.sparkSession)
+    prepare_python(documents.sparkSession)
     ranks = documents.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +98,7 @@ def encode(documents: DataFrame, rank_path: str) -> DataFrame:
 
 def decode(encoded: DataFrame, rank_path: str) -> DataFrame:
     """``encoded`` with column ``decoded``: the bytes that token_ids stand for, which need not be valid UTF-8."""
-    ship_package(encoded.sparkSession)
+    prepare_python(encoded.sparkSession)
     ranks = encoded.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
 
     @F.arrow_udf("binary")

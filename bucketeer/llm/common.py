@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +18,18 @@ MAX_FILTER_BITS = 1 << 29
 #: Cells of a filter are merged in segments of this many bits.
 SEGMENT_BITS = 1 << 20
 
+#: Bytes of a batch of rows handed to Python. Texts are unpacked there, which takes several times as much.
+BATCH_BYTES = 8 << 20
+
 ASCII_UPPER, ASCII_LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+def prepare_python(spark: SparkSession) -> None:
+    """Let executors run this package's functions, on batches small enough for any length of text."""
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One of the corpus tables."""
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
@@ -44,18 +53,6 @@ def text_bytes(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(kind).to_pylist()]
 
 
-def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """Apply a function to every Arrow batch of a DataFrame."""
-    ship_package(df.sparkSession)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                yield function(batch)
-
-    return df.mapInArrow(run, schema)
-
-
 def input_bytes(df: DataFrame) -> int:
     """Spark's estimate of the size of a DataFrame's source."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -74,7 +71,7 @@ def key_filter(keys: DataFrame, rows: int, repeated: bool = False) -> Broadcast:
     another shares its cell. The bitmap never exceeds MAX_FILTER_BITS: beyond
     it more rows are found in vain, which costs time and never a right answer.
     """
-    ship_package(keys.sparkSession)
+    prepare_python(keys.sparkSession)
     bits = filter_bits(rows)
 
     def cells_by_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

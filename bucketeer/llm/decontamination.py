@@ -24,8 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bucketeer.llm.common import materialise, table, text_bytes
-from bucketeer.session import ship_package
+from bucketeer.llm.common import materialise, prepare_python, table, text_bytes
 
 WINDOW_WORDS = 10
 #: Benchmark items searched for in one pass over the documents; more items take more passes.
@@ -133,7 +132,7 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window_words: int
     The benchmark is taken in blocks of bounded size, each sent to all tasks;
     with more than one block the findings so far are written between passes.
     """
-    ship_package(documents.sparkSession)
+    prepare_python(documents.sparkSession)
     rows = documents.select(F.struct("*").alias("row"), "text", F.lit(0).cast("long").alias("n_words"),
                             F.expr("cast(array() as array<struct<start:int,end:int>>)").alias("hits"),
                             F.expr("cast(array() as array<string>)").alias("items"))

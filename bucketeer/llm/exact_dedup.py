@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from bucketeer.llm.common import in_filter, join_groups, key_filter, materialise, table, text_bytes
-from bucketeer.session import ship_package
+from bucketeer.llm.common import in_filter, join_groups, key_filter, materialise, prepare_python, table, text_bytes
 
 
 @F.arrow_udf(StringType())
@@ -31,7 +30,7 @@ def text_sha256(text: pa.Array) -> pa.Array:
 
 def possibly_repeated(hashed: DataFrame, repeats: Broadcast) -> DataFrame:
     """``hashed`` with column ``repeated``: false only where text_sha256 is certainly unique."""
-    ship_package(hashed.sparkSession)
+    prepare_python(hashed.sparkSession)
 
     @F.arrow_udf("boolean")
     def repeated(key: pa.Array) -> pa.Array:
@@ -47,7 +46,7 @@ def repeat_filter(hashed: DataFrame) -> Broadcast:
 
 def hash_texts(documents: DataFrame, name: str) -> DataFrame:
     """Write doc_id and text_sha256 of every row, with a row number that tells repeated rows apart."""
-    ship_package(documents.sparkSession)
+    prepare_python(documents.sparkSession)
     return materialise(documents.select("doc_id", text_sha256("text").alias("text_sha256"),
                                         F.monotonically_increasing_id().alias("row_no")), name)
 

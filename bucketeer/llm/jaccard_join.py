@@ -30,21 +30,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bucketeer.llm.common import in_filter, input_bytes, join_groups, key_filter, materialise, table, text_bytes
+from bucketeer.llm.common import in_filter, input_bytes, join_groups, key_filter, materialise, prepare_python, table, text_bytes
 from bucketeer.llm.components import connected_components
 from bucketeer.llm.shingles import set_key, shingle_set
-from bucketeer.session import ship_package
 
 #: Documents link from this share of common shingles on, in hundredths.
 THRESHOLD = 80
 #: Shingles that a task searches at once.
-TASK_SHINGLES = 3_000_000
+TASK_SHINGLES = 400_000
 #: Shingles gathered before a task hands them on in packed blocks.
-BLOCK_SHINGLES = 1_000_000
-#: Shingles of at least so many candidate sets count as frequent and are used last.
-FREQUENT = 50
+BLOCK_SHINGLES = 250_000
+#: Steps of rarity: in how many candidate sets a shingle occurs at least.
+RARITY = (2, 4, 12, 50)
 #: Source bytes per hash range when counting shingles, and the most ranges.
-RANGE_BYTES, MAX_RANGES = 1 << 24, 20_000
+RANGE_BYTES, MAX_RANGES = 1 << 22, 20_000
 
 
 def describe_sets(documents: DataFrame) -> DataFrame:
@@ -63,7 +62,7 @@ def describe_sets(documents: DataFrame) -> DataFrame:
 
 
 def repeated_shingles(documents: DataFrame) -> DataFrame:
-    """set_key and, in several rows to be summed, how many of its shingles other sets have too."""
+    """set_key and how many of its shingles other sets have too, where there are any."""
     ranges = min(MAX_RANGES, max(8, input_bytes(documents) // RANGE_BYTES))
 
     def pack(sets: dict[int, np.ndarray]) -> pa.RecordBatch:
@@ -133,20 +132,29 @@ def repeated_shingles(documents: DataFrame) -> DataFrame:
         if len(known):
             repeated |= known[np.minimum(np.searchsorted(known, prints), len(known) - 1)] == prints
         total = settled + np.bincount(owner[repeated], minlength=len(keys))
-        some = kept & (total > 0)
-        return pa.table({"set_key": keys[some], "repeated": total[some].astype(np.int64)})
+        some = np.flatnonzero(kept & (total > 0))
+        some = some[np.argsort(keys[some] % ranges, kind="stable")]
+        parts, starts = np.unique(keys[some] % ranges, return_index=True)
+        pieces = np.split(some, starts[1:]) if len(some) else []
+        return pa.table({"part": pa.array(parts, pa.int64()), "keys": pa.array([keys[x].tobytes() for x in pieces], pa.binary()),
+                         "repeated": pa.array([total[x].astype(np.int64).tobytes() for x in pieces], pa.binary())})
+
+    def add(group: pa.Table) -> pa.Table:
+        keys, repeated = (np.concatenate([np.frombuffer(x, np.int64) for x in group.column(name).to_pylist()]) for name in ("keys", "repeated"))
+        own, place = np.unique(keys, return_inverse=True)
+        return pa.table({"set_key": own, "repeated": np.bincount(place, repeated).astype(np.int64)})
 
     return documents.select("text").mapInArrow(
         blocks, "range int, keys binary, settled binary, counts binary, prints binary, known binary",
-    ).groupBy("range").applyInArrow(count, "set_key long, repeated long")
+    ).groupBy("range").applyInArrow(count, "part long, keys binary, repeated binary").groupBy("part").applyInArrow(
+        add, "set_key long, repeated long")
 
 
 def candidate_sets(documents: DataFrame, described: DataFrame) -> DataFrame:
     """Write set_key and shingles (packed) of each distinct set that may have a partner."""
     sets = described.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n_shingles"))
-    shared = repeated_shingles(documents).groupBy("set_key").agg(F.sum("repeated").alias("repeated"))
-    wanted = materialise(sets.join(shared, "set_key").where(F.col("repeated") * 100 >= F.col("n_shingles") * THRESHOLD)
+    wanted = materialise(sets.join(repeated_shingles(documents), "set_key").where(F.col("repeated") * 100 >= F.col("n_shingles") * THRESHOLD)
                          .select("row_key"), "candidate-rows")
     rows = key_filter(wanted, wanted.count())
 
@@ -175,16 +183,19 @@ def neighbourhoods(sets: DataFrame) -> DataFrame:
             for packed in batch.column(0).to_pylist():
                 yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(packed, np.int64))], ["shingle"])
 
-    frequent = materialise(sets.select("shingles").mapInArrow(unpack, "shingle long").groupBy("shingle").count()
-                           .where(F.col("count") >= FREQUENT).select("shingle"), "frequent-shingles")
-    late = key_filter(frequent, frequent.count())
+    counts = materialise(sets.select("shingles").mapInArrow(unpack, "shingle long").groupBy("shingle").count()
+                         .where(F.col("count") >= RARITY[0]), "shingle-counts")
+    steps = []
+    for least in RARITY:
+        common = counts.where(F.col("count") >= least).select("shingle")
+        steps.append(key_filter(common, common.count()))
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 shingles = np.frombuffer(packed, np.int64)
                 needed = len(shingles) - -(-len(shingles) * THRESHOLD // 100) + 1
-                order = np.argsort(in_filter(shingles, late.value), kind="stable")[:needed]
+                order = np.argsort(sum(in_filter(shingles, x.value).astype(int) for x in steps), kind="stable")[:needed]
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(needed, key)), pa.array(shingles[order])],
                                                  ["set_key", "shingle"])
 
@@ -274,7 +285,7 @@ def divide_skip(sets: list[np.ndarray], threshold: int = THRESHOLD) -> list[tupl
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """doc_id, row_key, n_shingles and component_id (smallest doc_id reachable by links) of every document."""
-    ship_package(documents.sparkSession)
+    prepare_python(documents.sparkSession)
     described = describe_sets(documents)
     sets = candidate_sets(documents, described)
     links = materialise(search_links(sets, neighbourhoods(sets)), "near-duplicate-links")

@@ -24,9 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bucketeer.llm.common import table, text_bytes
+from bucketeer.llm.common import prepare_python, table, text_bytes
 from bucketeer.llm.shingles import letter_word_features
-from bucketeer.session import ship_package
 
 #: Labelled documents used to fit the model.
 MAX_TRAINING_ROWS = 10_000
@@ -97,7 +96,7 @@ def fit_grades(document: np.ndarray, feature: np.ndarray, grade: np.ndarray, n_f
 
 def fit(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> SeverityModel:
     """Fit the model on at most ``max_rows`` rows of ``labels`` (doc_id, toxic) and their documents."""
-    ship_package(documents.sparkSession)
+    prepare_python(documents.sparkSession)
     nothing = SeverityModel(np.empty(0, np.uint32), np.empty(0), np.full(GRADES, 40.0))
     sample = labels.where("toxic is not null").orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_rows).groupBy(
         "doc_id").agg(F.max("toxic").alias("toxic"))
@@ -133,7 +132,7 @@ def fit(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_RO
 
 def score(documents: DataFrame, model: SeverityModel) -> DataFrame:
     """Every document as struct ``row`` with its ``severity``."""
-    ship_package(documents.sparkSession)
+    prepare_python(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

@@ -17,9 +17,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bucketeer.llm.common import join_groups, key_filter, materialise, table
+from bucketeer.llm.common import join_groups, key_filter, materialise, prepare_python, table
 from bucketeer.llm.exact_dedup import possibly_repeated
-from bucketeer.session import fresh_folder, ship_package
+from bucketeer.session import fresh_folder
 
 REVISIT_BYTES = 1000
 #: Records of one payload that one task rebuilds; more are dealt over several.
@@ -36,7 +36,7 @@ class Archive(NamedTuple):
 
 def write_archive(pages: DataFrame, folder: str, fetched_at: str = "1970-01-01T00:00:00Z") -> Archive:
     """Write one record per row of ``pages`` (page_id, url, html) into new tables below ``folder``."""
-    ship_package(pages.sparkSession)
+    prepare_python(pages.sparkSession)
     archive = Archive(os.path.join(folder, "payloads"), os.path.join(folder, "records"))
     content = pages.select("page_id", "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
     content = content.withColumn("text_sha256", F.sha2("payload", 256))
