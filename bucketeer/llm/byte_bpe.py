@@ -29,7 +29,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Texts are encoded in pieces of about so many characters.
 PIECE_CHARS = 100_000
 #: Unicode white space, as \s in SPLIT_PATTERN.
-SPACE = r"\t-\r \x85\xa0  -     　"
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CUT = re.compile(rf"(?<=[^{SPACE}])[{SPACE}]")
 LONG_SPACE = re.compile(rf"[{SPACE}]{{10000,}}")
 
