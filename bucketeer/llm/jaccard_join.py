@@ -12,7 +12,7 @@ searched once. Links between different sets are found in three steps:
    are dealt to tasks; one too large for a task is dealt in parts, every two of
    which meet in one task.
 3. *T-occurrence search.* Each task builds inverted lists and, for every set,
-   merges its short lists, probes the long ones by binary search (DivideSkip),
+   merges its short lists, probes the long ones (DivideSkip),
    and keeps sets reaching the required overlap. Within a group of near copies it
    reports links that connect the group, not all of its pairs.
 
@@ -42,6 +42,8 @@ TASK_SHINGLES = 400_000
 BLOCK_SHINGLES = 250_000
 #: Steps of rarity: in how many candidate sets a shingle occurs at least.
 RARITY = (2, 4, 12, 50)
+#: Inverted lists that hold more than one in so many of a task's sets are also kept as flags.
+DENSE_SHARE = 8
 #: Source bytes per hash range when counting shingles, and the most ranges.
 RANGE_BYTES, MAX_RANGES = 1 << 22, 20_000
 
@@ -234,8 +236,9 @@ def divide_skip(sets: list[np.ndarray], threshold: int = THRESHOLD) -> list[tupl
 
     Sets are taken from the smallest on, each searched among those before it. Its
     shingles' inverted lists are divided by length: the short ones are merged and
-    counted; of sets found often enough there, the long lists are probed. A set
-    already connected to this one is not probed again.
+    counted; sets found often enough there are looked up in the long lists, all at
+    once: by binary search, or in a row of flags for lists that hold a large share
+    of the sets. One link is kept to each group that the set connects to.
     """
     order = np.argsort([len(x) for x in sets], kind="stable")
     size = np.array([len(sets[i]) for i in order])
@@ -246,13 +249,12 @@ def divide_skip(sets: list[np.ndarray], threshold: int = THRESHOLD) -> list[tupl
     list_start = np.cumsum(count) - count
     entries = shingle[by_shingle] * len(sets) + lists
     set_start = np.cumsum(size) - size
-    parent = list(range(len(sets)))
-
-    def root(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = parent[parent[i]]
-            i = parent[i]
-        return i
+    # Flags take at most DENSE_SHARE bytes per entry of the lists.
+    dense = count * DENSE_SHARE > len(sets)
+    row = np.cumsum(dense) - 1
+    flags = np.zeros((int(dense.sum()), len(sets)), np.uint8)
+    flags[row[shingle[dense[shingle]]], owner[dense[shingle]]] = 1
+    group = np.arange(len(sets))
 
     links = []
     for x in range(len(sets)):
@@ -268,18 +270,17 @@ def divide_skip(sets: list[np.ndarray], threshold: int = THRESHOLD) -> list[tupl
         lengths = count[short]
         at = np.repeat(list_start[short] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
         merged = lists[at]
-        merged = merged[(merged < x) & (size[merged] * 100 >= size[x] * threshold)]
-        found = np.bincount(merged) if len(merged) else merged
-        near = np.flatnonzero(found >= least - n_long) if len(merged) else merged
-        for y in near[np.argsort(-found[near], kind="stable")]:
-            if root(x) == root(y):
-                continue
-            probes = long * len(sets) + y
-            hits = entries[np.minimum(np.searchsorted(entries, probes), len(entries) - 1)] == probes
-            common = int(found[y]) + int(hits.sum())
-            if common * 100 >= threshold * (size[x] + size[y] - common):
-                parent[root(x)] = root(y)
-                links.append((int(order[x]), int(order[y])))
+        found = np.bincount(merged[merged < x], minlength=x)
+        near = np.flatnonzero((found >= max(1, least - n_long)) & (size[:x] * 100 >= size[x] * threshold))
+        if not len(near):
+            continue
+        probes = long[~dense[long]] * len(sets) + near[:, None]
+        hits = entries[np.minimum(np.searchsorted(entries, probes), len(entries) - 1)] == probes
+        common = found[near] + hits.sum(axis=1) + flags[row[long[dense[long]]], :x].sum(axis=0, dtype=np.int32)[near]
+        linked = near[common * 100 >= threshold * (size[x] + size[near] - common)]
+        groups, first = np.unique(group[linked], return_index=True)
+        links.extend((int(order[x]), int(order[y])) for y in linked[first])
+        group[:x][np.isin(group[:x], groups)] = x
     return links
 
 
