@@ -21,11 +21,14 @@ STORE_VALUE_COLUMNS = ("processtime", "value", "saverid", "host")
 
 def last_write_wins(df: DataFrame, key: Sequence[str] = STORE_KEY, order_col: str = "writetime",
                     value_cols: Sequence[str] = STORE_VALUE_COLUMNS, count_col: str | None = "writes") -> DataFrame:
-    """One row per key; each value column is its largest value among the newest writes."""
+    """One row per key; each value column is its largest value among the newest writes.
+
+    ``count_col`` is the number of writes; rows that already carry it are added up.
+    """
     aggs = [F.max(F.struct(F.col(order_col).alias("o"), F.col(c).alias("v")))["v"].alias(c) for c in value_cols]
     aggs.append(F.max(order_col).alias(order_col))
     if count_col:
-        aggs.append(F.count(F.lit(1)).alias(count_col))
+        aggs.append((F.sum(count_col) if count_col in df.columns else F.count(F.lit(1))).alias(count_col))
     return df.groupBy(*key).agg(*aggs)
 
 

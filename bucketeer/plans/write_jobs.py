@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bucketeer.functions.timeuuid import is_v1_uuid, uuid_instant
 from bucketeer.operators import log_reports, routing, stages, tuple_reports
-from bucketeer.operators.keyed import last_write_wins
+from bucketeer.operators.keyed import STORE_KEY, last_write_wins
 from bucketeer.operators.store_reports import bucket_rank
 from bucketeer.plans.sql_parts import LWW_CTE, saved_at_sql
 from bucketeer.session import fresh_folder, use_utc
@@ -97,12 +97,35 @@ def table_sink(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> Da
     return spark.read.format(fmt).load(target).select(*rows.columns)
 
 
-def keyed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The write log applied as upserts: one row per key, last write wins per column."""
-    return last_write_wins(saver_writes(spark, tables_dir)).select(
+UPSERT_COLUMNS = store.STORE_COLUMNS[:-1] + [("writes", "BIGINT"), ("save_date", "DATE"), ("batch_id", "BIGINT")]
+
+
+def run_keyed_upsert(writes: DataFrame, table: str, location: str, batch_id: int) -> None:
+    """Upsert one batch of the write log into ``table``.
+
+    The batch is reduced to its newest row per key and overwrites only its own
+    ``(save_date, batch_id)`` partitions, so applying it again changes nothing
+    and other days keep their files. ``read_upserts`` merges the batches. One
+    writer at a time for each batch id.
+    """
+    store.bootstrap_table(writes.sparkSession, table, UPSERT_COLUMNS, location, ["save_date", "batch_id"])
+    rows = last_write_wins(with_save_date(writes), key=[*STORE_KEY, "save_date"])
+    store.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), table)
+
+
+def read_upserts(spark: SparkSession, table: str) -> DataFrame:
+    """One row per key over all batches, with the number of writes it had."""
+    return last_write_wins(spark.table(table)).select(
         "minute", "interaction_time", "processtime", "value", "saverid", "host", "writetime", "writes")
 
 
+def keyed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The write log upserted into a keyed table and read back: one row per key, last write wins per column."""
+    table, location = fresh_table(spark, "upserts")
+    run_keyed_upsert(saver_writes(spark, tables_dir), table, location, batch_id=0)
+    return read_upserts(spark, table)
+
+
 def run_store_import(writes: DataFrame, table: str, location: str, quarantine: str) -> None:
     """Import an exported write log into the day-partitioned store under last-write-wins.
 

@@ -24,7 +24,6 @@ import os
 import uuid
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,13 +91,34 @@ def newest_first(df: DataFrame, day_col: str = "save_date") -> DataFrame:
     return x if has_instant else x.drop("saved_at")
 
 
-def append_rows(df: DataFrame, target: str, fmt: str = "parquet", partition_by: Sequence[str] = ("save_date",)) -> None:
-    """Append rows to a catalog table (columns matched by name) or to a folder in ``fmt``."""
+def append_rows(df: DataFrame, target: str | None, fmt: str = "parquet", partition_by: Sequence[str] = ("save_date",),
+                options: dict[str, str] | None = None) -> None:
+    """Append rows to a catalog table (columns matched by name) or, if ``target`` has a slash, to a folder in ``fmt``.
+
+    Without a target, the rows go to the external store that ``options`` name
+    (host, keyspace, table and so on) through the connector ``fmt``. A table
+    that doesn't exist is an error.
+    """
     spark = df.sparkSession
-    if "/" not in target and spark.catalog.tableExists(target):
+    if target is None:
+        df.write.mode("append").format(fmt).options(**(options or {})).save()
+    elif "/" in target:
+        df.write.mode("append").format(fmt).options(**(options or {})).partitionBy(*partition_by).save(target)
+    elif spark.catalog.tableExists(target):
         df.select(*spark.table(target).columns).write.insertInto(target)
     else:
-        df.write.mode("append").format(fmt).partitionBy(*partition_by).save(target)
+        raise ValueError(f"table {target} does not exist")
+
+
+def replace_partitions(df: DataFrame, table: str) -> None:
+    """Overwrite the partitions of ``table`` that the rows fall into, and no others."""
+    spark, setting = df.sparkSession, "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "dynamic")
+    try:
+        newest_first(df).select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(setting, before)
 
 
 def touched_days(df: DataFrame, day_col: str = "save_date") -> list:
@@ -107,17 +127,11 @@ def touched_days(df: DataFrame, day_col: str = "save_date") -> list:
 
 
 def insert_new_keys(df: DataFrame, table: str, key: Sequence[str], day_col: str = "save_date") -> None:
-    """Append the rows whose key is not in the table yet, reading only the touched days."""
-    spark = df.sparkSession
-    # the batch is read twice (its days, then its rows); keep it instead of recomputing it
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _insert_new_keys(spark, df, table, key, day_col)
-    finally:
-        df.unpersist()
+    """Append the rows whose key is not in the table yet, reading only the touched days.
 
-
-def _insert_new_keys(spark: SparkSession, df: DataFrame, table: str, key: Sequence[str], day_col: str) -> None:
+    The days come from a first pass that reads only the columns they depend on.
+    """
+    spark = df.sparkSession
     days = touched_days(df, day_col)
     if not days:
         return
@@ -153,20 +167,16 @@ def upsert_days(incoming: DataFrame, table: str, key: Sequence[str] = STORE_KEY,
     by the caller. Applying the same rows again changes nothing.
     """
     spark = incoming.sparkSession
-    incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        days = [d for d in touched_days(incoming, day_col) if d is not None]
-        if not days:
-            return []
-        columns = spark.table(table).columns
-        existing = spark.table(table).filter(F.col(day_col).isin(days)).select(*columns)
-        extra = [c for c in columns if c not in (*key, *value_cols, "writetime", day_col)]
-        both = existing.unionByName(incoming.filter(F.col(day_col).isNotNull()).select(*columns))
-        merged = last_write_wins(both, key=[*key, day_col], value_cols=[*value_cols, *extra], count_col=None)
-        _swap_days(spark, table, merged.select(*columns), days, day_col)
-        return days
-    finally:
-        incoming.unpersist()
+    days = [d for d in touched_days(incoming, day_col) if d is not None]
+    if not days:
+        return []
+    columns = spark.table(table).columns
+    existing = spark.table(table).filter(F.col(day_col).isin(days)).select(*columns)
+    extra = [c for c in columns if c not in (*key, *value_cols, "writetime", day_col)]
+    both = existing.unionByName(incoming.filter(F.col(day_col).isNotNull()).select(*columns))
+    merged = last_write_wins(both, key=[*key, day_col], value_cols=[*value_cols, *extra], count_col=None)
+    _swap_days(spark, table, merged.select(*columns), days, day_col)
+    return days
 
 
 def compact_day(spark: SparkSession, table: str, day: str, key: Sequence[str] = STORE_KEY,

@@ -81,11 +81,12 @@ def ingest_writer(table: str, host: str):
     replaces what its first attempt wrote instead of adding to it.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = routing.standard_graph(batch, host).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        # the streaming query runs on its own copy of the session, so this setting stays local to it
-        batch.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        columns = batch.sparkSession.table(table).columns
-        store.newest_first(rows).select(*columns).write.insertInto(table, overwrite=True)
+        batch.persist()  # else the range layout, which samples its input, would run the deduplication twice
+        try:
+            rows = routing.standard_graph(batch, host).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            store.replace_partitions(rows, table)
+        finally:
+            batch.unpersist()
     return write
 
 
@@ -311,9 +312,7 @@ def start_upsert_log(stream: DataFrame, table: str, location: str, rejects: str,
         rows = (last_write_wins(batch.filter(valid), count_col=None)
                 .withColumn("save_date", F.to_date(uuid_instant(F.col("interaction_time"))))
                 .withColumn("batch_id", F.lit(batch_id).cast("long")))
-        batch.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        columns = batch.sparkSession.table(table).columns
-        store.newest_first(rows).select(*columns).write.insertInto(table, overwrite=True)
+        store.replace_partitions(rows, table)
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, bounded).start()

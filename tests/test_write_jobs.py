@@ -136,3 +136,39 @@ def test_filters_and_column_pruning_reach_the_scan(spark, odd_dir):
     counts = store_jobs.bucket_row_counts(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
     read_schema = counts[counts.index("ReadSchema"):].split("\n")[0]
     assert "value" not in read_schema and "processtime" not in read_schema
+
+
+def test_upserts_give_the_same_rows_when_split_repeated_or_reordered(spark, odd_dir):
+    writes = saver_writes(spark, odd_dir)
+    first, second = (writes.filter(F.pmod(F.xxhash64("value", "writetime"), F.lit(2)) == part) for part in (0, 1))
+    table, location = write_jobs.fresh_table(spark, "upserts_test")
+    for batch_id, batch in ((2, second), (1, first), (2, second)):
+        write_jobs.run_keyed_upsert(batch, table, location, batch_id)
+    stored, expected = write_jobs.read_upserts(spark, table), write_jobs.keyed_upsert(spark, odd_dir)
+    assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
+
+
+def test_upserts_leave_other_days_untouched(spark, small_dir):
+    def files() -> set:
+        spark.catalog.refreshTable(table)
+        return {tuple(r) for r in spark.table(table).select("save_date", F.input_file_name()).distinct().collect()}
+
+    writes = saver_writes(spark, small_dir)
+    table, location = write_jobs.fresh_table(spark, "upserts_test")
+    write_jobs.run_keyed_upsert(writes, table, location, 0)
+    before = files()
+    day = min(d for d, _ in before if d is not None)
+    one_day = write_jobs.with_save_date(writes).filter(F.col("save_date") == day).drop("save_date")
+    write_jobs.run_keyed_upsert(one_day, table, location, 0)
+    assert {d for d, _ in before ^ files()} == {day}
+
+
+def test_appending_to_a_missing_table_is_an_error(spark, tiny_dir):
+    with pytest.raises(ValueError, match="does not exist"):
+        store.append_rows(saver_writes(spark, tiny_dir), "bucketeer_store.no_such_table")
+
+
+def test_rows_go_to_an_external_store_through_connector_options(spark, tmp_path):
+    target = str(tmp_path / "external")
+    store.append_rows(spark.range(3), None, "json", options={"path": target})
+    assert spark.read.json(target).count() == 3
