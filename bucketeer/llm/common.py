@@ -96,7 +96,7 @@ def key_filter(keys: DataFrame, rows: int, repeated: bool = False) -> Broadcast:
         segment_bitmap, "segment int, bitmap binary")
     bitmap = np.zeros(bits // 8, np.uint8)
     width = SEGMENT_BITS // 8
-    for row in found.toLocalIterator():
+    for row in found.collect():  # MAX_FILTER_BITS at most, in one job instead of one for each partition
         bitmap[row.segment * width:(row.segment + 1) * width] = np.frombuffer(row.bitmap, np.uint8)
     return keys.sparkSession.sparkContext.broadcast(bitmap)
 
