@@ -4,7 +4,9 @@ Each block of text passes points for its length and commas to the elements above
 it, which lose points for text inside links. The best element, or the article
 around it, is kept with those of its siblings that read like text. Menus, page
 headers and footers, sidebars, notices, adverts, forms, scripts and comments are
-left out before scoring, by element, role, class or id.
+left out before scoring, by element, role, class or id. A form, or an element left
+out for its name alone, stays if it holds most of the page's text outside links:
+some sites wrap the whole page in one.
 
 Character references are decoded, white space within a block becomes one space,
 and blocks are joined by one space. Broken markup is read as browsers do:
@@ -34,35 +36,44 @@ BLOCKS = frozenset(
     "header hr html li main menu nav ol option p pre section select summary table tbody td tfoot th thead tr ul".split())
 ENDS_PARAGRAPH = BLOCKS - {"html", "body", "option", "select"}
 VOID = frozenset({"hr"})
-UNWANTED = frozenset("aside dialog footer form menu nav select".split())
+UNWANTED = frozenset("aside dialog footer menu nav select".split())
 UNWANTED_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-#: Words in a class or id that mark an element as not part of the article.
+#: Class names and ids of elements that aren't part of the article. Whole names count: "no-sidebar" is the layout of a page, not a sidebar.
 UNWANTED_NAMES = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav\w*|newsletter|notices?|"
-    r"pager|pagination|popup|promo\w*|recommend\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])", re.I)
-COMMENT_NAMES = re.compile(r"(?<![a-z])(comments?|replies|reply)(?![a-z])", re.I)
-ATTRIBUTE = re.compile(r"""(class|id|role|hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+    r"(?:(?:bottom|global|main|mobile|page|post|primary|secondary|site|top)[-_]?)?"
+    r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|footer|masthead|menu|modal|nav[a-z]*|newsletter|notices?|pager|pagination|popup|promo[a-z]*|"
+    r"recommend[a-z]*|related|share|sharing|sidebar|social|sponsor[a-z]*|subscribe|toolbar|widget)(?:[-_0-9].*)?", re.I | re.S)
+COMMENT_NAMES = re.compile(r"(?:(?:article|page|post|site|user)[-_]?)?(?:comments?|disqus|replies|reply)(?:[-_0-9].*)?", re.I | re.S)
+CONSENT_NAMES = re.compile(r"(?:(?:eu|gdpr|site)[-_]?)?(?:consent|cookies?)(?:[-_0-9].*)?", re.I | re.S)
+ATTRIBUTE = re.compile(r"""([^\s"'<>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+#: Whether an element is left out: never, unless it holds most of the text, or always.
+WANTED, DOUBTFUL, UNWANTED_ALWAYS = range(3)
 TEXT_ELEMENTS = frozenset("h1 h2 h3 h4 h5 h6 p pre blockquote ul ol dl table figure".split())
 
 
-def is_unwanted(tag: str, attributes: str, in_article: bool) -> bool:
+def verdict(tag: str, attributes: str, in_article: bool) -> int:
     if tag in UNWANTED or tag == "header" and not in_article:
-        return True
+        return UNWANTED_ALWAYS
+    least = DOUBTFUL if tag == "form" else WANTED
     if not attributes or tag in ("html", "body", "main"):
-        return False
+        return least
     values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
-    names = f"{values.get('class', '')} {values.get('id', '')}"
+    names = [*values.get("class", "").split(), values.get("id", "")]
+    if any(COMMENT_NAMES.fullmatch(x) for x in names):
+        return UNWANTED_ALWAYS
     if tag == "article":
-        return bool(COMMENT_NAMES.search(names))
-    return ("hidden" in values or values.get("role", "").lower() in UNWANTED_ROLES or bool(UNWANTED_NAMES.search(names))
-            or "display:none" in values.get("style", "").replace(" ", "").lower())
+        return WANTED
+    if ("hidden" in values or values.get("role", "").lower() in UNWANTED_ROLES or any(CONSENT_NAMES.fullmatch(x) for x in names)
+            or "display:none" in values.get("style", "").replace(" ", "").lower()):
+        return UNWANTED_ALWAYS
+    return DOUBTFUL if any(UNWANTED_NAMES.fullmatch(x) for x in names) else least
 
 
 class Page:
     """Elements that hold blocks, in page order, and the blocks of text in them."""
 
     def __init__(self, html: str):
-        self.tag, self.parent, self.unwanted, self.in_article = ["page"], [0], [False], [False]
+        self.tag, self.parent, self.unwanted, self.doubtful, self.in_article = ["page"], [0], [False], [False], [False]
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters within links
         self.open, self.open_tags = [0], {}
         self.pieces: list[str] = []
@@ -81,6 +92,7 @@ class Page:
             elif tag:
                 self.add_tag(tag, bool(markup[1]), markup[3])
         self.end_block()
+        self.leave_out_doubtful()
 
     def add_text(self, text: str) -> None:
         if text and not self.unwanted[self.open[-1]]:
@@ -109,7 +121,9 @@ class Page:
         self.open_tags[tag] = self.open_tags.get(tag, 0) + 1
         self.tag.append(tag)
         self.parent.append(above)
-        self.unwanted.append(self.unwanted[above] or is_unwanted(tag, attributes, self.in_article[above]))
+        found = verdict(tag, attributes, self.in_article[above])
+        self.unwanted.append(self.unwanted[above] or found == UNWANTED_ALWAYS)
+        self.doubtful.append(found == DOUBTFUL)
         self.in_article.append(self.in_article[above] or tag in ("article", "main"))
 
     def close(self, tag: str) -> None:
@@ -125,6 +139,27 @@ class Page:
             self.blocks.append((self.open[-1], text, self.linked))
         self.pieces, self.linked = [], 0
 
+    def leave_out_doubtful(self) -> None:
+        """Drop the text of doubtful elements that hold no more than half of the text outside links.
+
+        Beside an article, which may be shorter than an advert, they must hold four fifths.
+        """
+        if not any(self.doubtful):
+            return
+        size = [0] * len(self.tag)
+        for element, text, linked in self.blocks:
+            size[element] += max(len(text) - linked, 0)
+        for element in range(len(size) - 1, 0, -1):
+            size[self.parent[element]] += size[element]
+        within = self.doubtful[:]
+        for element in range(1, len(size)):
+            within[element] |= within[self.parent[element]]
+        beside = any(self.in_article[x] and not within[x] for x, _, _ in self.blocks)
+        for element in range(1, len(size)):
+            least = 0.8 if beside and not self.in_article[element] else 0.5
+            self.unwanted[element] |= self.unwanted[self.parent[element]] or self.doubtful[element] and size[element] <= least * size[0]
+        self.blocks = [x for x in self.blocks if not self.unwanted[x[0]]]
+
 
 def best_elements(page: Page) -> set[int]:
     """The elements whose text is the article."""

@@ -19,6 +19,19 @@ def test_layouts():
     assert article_text(f"{chrome}{P}<br>more{end}") == f"{P} more"
 
 
+def test_wrappers_of_the_whole_page_stay():
+    side = "<div class='sidebar'><p>Other things, short.</p></div>"
+    for start in ("<form id=aspnetForm action=/>", "<div class='content no-sidebar'>", "<div class=with-sidebar>", "<div class=elementor-widget>",
+                  "<div class='widget'>", "<div aria-hidden='false'>", "<div title='A hidden valley'>", "<div data-role=navigation>"):
+        end = "</form>" if "form" in start else "</div>"
+        assert article_text(f"<body>{start}<nav>Menu</nav>{side}<div><p>{P}</p><p>{P}</p></div>{end}</body>") == f"{P} {P}", start
+    widgets = "".join(f"<div class='elementor-widget'><p>{P}</p></div>" for _ in range(4))
+    assert article_text(f"<div>{widgets}</div>") == " ".join([P] * 4)
+    assert article_text(f"<div class=ad>{P}</div><article><p>A short one.</p><p>{P[:40]}</p></article>") == f"A short one. {P[:40].strip()}"
+    assert article_text(f"<form><table><tr><td>{P}</td></tr></table></form>") == P
+    assert article_text(f"<div><p>{P}</p></div><div hidden><p>{P * 9}</p></div><div class=comments><p>{P * 9}</p></div>") == P
+
+
 def test_markup():
     assert article_text('<p>a<!-- <p>x --> b<script>var t="</p><p>no";</script>\n c &lt;i&gt; 1 < 2 &amp d</p><p title="a > b">e') == "a b c <i> 1 < 2 & d e"
     assert article_text("") == article_text("<nav>x</nav>") == article_text("<!-- x") == ""
