@@ -2,83 +2,36 @@
 
 A window ``PARTITION BY g ORDER BY o`` sends every row of a group to one task,
 so a hot bucket or a busy source task becomes one straggler holding a large
-share of the data. ``scan_sorted`` instead range-partitions the rows on the
-whole key ``(g, o)``, which splits a hot group over many tasks, materialises
-that layout in the shared checkpoint folder, and then:
-
-1. summarises each partition (row count, first and last group, the last row's
-   values) -- one small row per partition;
-2. on the driver, turns those summaries into carries: how many rows of a
-   partition's first group lie in earlier partitions, and that group's last
-   row before it (a list as long as the partition count);
-3. numbers the rows of every partition in one vectorised pandas pass, adding
-   the carries.
-
-Rows with an identical key always fall in the same range partition, so ties
-never straddle partitions. Outputs are the 1-based position within the group,
-the rank (ties share the smallest position) and any previous-row values.
+share of the data. ``scan_sorted`` instead:
+
+1. range-partitions the rows on the whole key ``(g, o)``, which splits a hot
+   group over many pieces, and writes that layout with a running row number to
+   the shared folder;
+2. finds the groups that continue from one piece into the next (fewer than there
+   are pieces) and puts a copy of the last row before each break in front of the
+   next piece, with the number of rows that came before;
+3. runs a window within each piece, which so starts where the last one ended.
+
+Rows with an identical key always fall in the same piece, so ties never
+straddle pieces. Everything runs in built-in functions: values of any type come
+back exactly, and no row passes through Spark's driver.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import LongType, StructField, StructType
 
 from bucketeer.operators.common import range_partitioned
-from bucketeer.session import checkpoint_root, ship_package
+from bucketeer.session import fresh_folder
 
 Order = Sequence[tuple[str, bool]]
 
-
-def _encode(value):
-    if value is None or (not isinstance(value, (list, tuple, str)) and pd.isna(value)):
-        return None
-    if isinstance(value, pd.Timestamp):
-        return {"ts": int(value.value)}
-    if hasattr(value, "item"):
-        value = value.item()
-    if isinstance(value, float) and value.is_integer():
-        # integer columns with nulls arrive as floats; keep keys comparable across batches
-        return int(value)
-    return value
-
-
-def _decode(value):
-    if isinstance(value, dict) and "ts" in value:
-        return pd.Timestamp(value["ts"])
-    return value
-
-
-def _key_json(row: pd.DataFrame, i: int, cols: Sequence[str]) -> str:
-    return json.dumps([_encode(row[c].iat[i]) for c in cols])
-
-
-def _same_as_previous(pdf: pd.DataFrame, cols: Sequence[str]) -> pd.Series:
-    same = pd.Series(True, index=pdf.index)
-    for c in cols:
-        s = pdf[c]
-        prev = s.shift(1)
-        same &= (s == prev) | (s.isna() & prev.isna())
-    if len(pdf):
-        same.iat[0] = False
-    return same
-
-
-def _equal_to_values(pdf: pd.DataFrame, cols: Sequence[str], values: Sequence) -> bool:
-    for c, v in zip(cols, values):
-        x = pdf[c].iat[0]
-        x_null = x is None or (not isinstance(x, (list, tuple, str)) and pd.isna(x))
-        if v is None or x_null:
-            if not (v is None and x_null):
-                return False
-        elif x != v:
-            return False
-    return True
+# Working columns: running row number (the piece in its upper bits), piece, rows before it, and carried copies.
+_ROW, _PIECE, _BEFORE, _CARRIED = "_scan_row", "_scan_piece", "_scan_before", "_scan_carried"
 
 
 def _sort_exprs(group_cols: Sequence[str], order: Order) -> list[Column]:
@@ -95,151 +48,44 @@ def scan_sorted(df: DataFrame, group_cols: Sequence[str], order: Order, *,
 
     ``order`` lists ``(column, descending)`` pairs; nulls sort last when
     descending and first when ascending. ``group_cols`` may be empty for one
-    global ordering.
+    global ordering. The position is 1-based; tied rows share the smallest
+    position as their rank.
     """
+    laid_out = _lay_out(df, _sort_exprs(group_cols, order))
+    kept = {*group_cols, *previous, *(name for name, _ in order)}
+    carried = laid_out.join(F.broadcast(_breaks(laid_out, group_cols)), _ROW).select(
+        *[F.col(f.name) if f.name in kept else F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields],
+        _ROW, F.col("next_piece").alias(_PIECE), _BEFORE, F.lit(True).alias(_CARRIED))
+    rows = laid_out.withColumn(_BEFORE, F.lit(0).cast("long")).withColumn(_CARRIED, F.lit(False)).unionByName(carried)
+
+    within = Window.partitionBy(_PIECE, *group_cols).orderBy(_ROW)
+    place = F.row_number().over(within) + F.first(_BEFORE).over(within)
+    ties = F.struct(*[F.col(name) for name, _ in order])
+    rows = rows.select(
+        *df.columns, _PIECE, _ROW, _CARRIED, place.cast("long").alias("_scan_place"),
+        *([F.coalesce(F.lag(ties).over(within).eqNullSafe(ties), F.lit(False)).alias("_scan_tied")] if rank else []),
+        *[F.lag(c).over(within).alias(previous_prefix + c) for c in previous])
+    first_of_ties = F.last(F.when(~F.col("_scan_tied"), F.col("_scan_place")), ignorenulls=True).over(within) if rank else None
+    return rows.select(
+        *df.columns, _CARRIED, *([F.col("_scan_place").alias(position)] if position else []),
+        *([first_of_ties.alias(rank)] if rank else []), *[previous_prefix + c for c in previous],
+    ).where(~F.col(_CARRIED)).drop(_CARRIED)
+
+
+def _lay_out(df: DataFrame, order: list[Column]) -> DataFrame:
+    """Write the rows range-partitioned and sorted, and read them back with their row number and piece."""
     spark = df.sparkSession
-    checkpoint_root(spark)
-    ship_package(spark)
-    group_cols = list(group_cols)
-    order_cols = [c for c, _ in order]
-    previous = list(previous)
-    sort_exprs = _sort_exprs(group_cols, order)
-
-    laid_out = range_partitioned(df, *sort_exprs).sortWithinPartitions(*sort_exprs).checkpoint(eager=True)
-    with_pid = laid_out.withColumn("_pid", F.spark_partition_id())
-
-    summary_schema = T.StructType([
-        T.StructField("_pid", T.IntegerType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("first_key", T.StringType()),
-        T.StructField("last_key", T.StringType()),
-        T.StructField("n_last", T.LongType()),
-        T.StructField("last_values", T.StringType()),
-    ])
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pid = None
-        n = 0
-        first_key = None
-        last_key = None
-        n_last = 0
-        last_values = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pdf = pdf.reset_index(drop=True)
-            pid = int(pdf["_pid"].iat[0])
-            if first_key is None:
-                first_key = _key_json(pdf, 0, group_cols)
-            same = _same_as_previous(pdf, group_cols)
-            seg = (~same).cumsum()
-            last_seg = seg.iat[-1]
-            batch_last_key = _key_json(pdf, len(pdf) - 1, group_cols)
-            in_last = int((seg == last_seg).sum())
-            if last_seg == 1 and batch_last_key == last_key:
-                n_last += in_last
-            else:
-                n_last = in_last
-            last_key = batch_last_key
-            n += len(pdf)
-            last_values = json.dumps([_encode(pdf[c].iat[-1]) for c in previous])
-        if pid is not None:
-            yield pd.DataFrame([{"_pid": pid, "n": n, "first_key": first_key, "last_key": last_key,
-                                 "n_last": n_last, "last_values": last_values}])
-
-    rows = sorted(with_pid.select("_pid", *group_cols, *previous)
-                  .mapInPandas(summarise, summary_schema).collect(), key=lambda r: r["_pid"])
-
-    carries: dict[int, tuple[int, str | None]] = {}
-    run_key, run_n, run_values = None, 0, None
-    for r in rows:
-        if r["first_key"] == run_key:
-            carries[r["_pid"]] = (run_n, run_values)
-            carried = run_n
-        else:
-            carries[r["_pid"]] = (0, None)
-            carried = 0
-        if r["first_key"] == r["last_key"]:
-            run_n = carried + r["n"]
-        else:
-            run_n = r["n_last"]
-        run_key = r["last_key"]
-        run_values = r["last_values"]
-    key_values = {pid: None for pid in carries}
-    for r in rows:
-        key_values[r["_pid"]] = r["first_key"]
-
-    out_fields = list(df.schema.fields)
-    if position:
-        out_fields.append(T.StructField(position, T.LongType()))
-    if rank:
-        out_fields.append(T.StructField(rank, T.LongType()))
-    for c in previous:
-        out_fields.append(T.StructField(previous_prefix + c, df.schema[c].dataType))
-    out_schema = T.StructType(out_fields)
-    base_cols = [f.name for f in df.schema.fields]
-
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # state: group values, rows so far in that group, rank and order values of the
-        # last row (None when unknown), previous-row values to hand on
-        state = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pdf = pdf.reset_index(drop=True)
-            if state is None:
-                pid = int(pdf["_pid"].iat[0])
-                carried_n, carried_values = carries.get(pid, (0, None))
-                first_key = key_values.get(pid)
-                group_values = [_decode(v) for v in json.loads(first_key)] if first_key else None
-                prev_values = [_decode(v) for v in json.loads(carried_values)] if carried_values else None
-                state = (group_values, carried_n, None, None, prev_values)
-            group_values, run_n, run_rank, run_order, prev_values = state
-
-            same_group = _same_as_previous(pdf, group_cols)
-            continues = group_values is not None and run_n > 0 and _equal_to_values(pdf, group_cols, group_values)
-            same_group.iat[0] = continues
-            seg = (~same_group).cumsum()
-            pos = pdf.groupby(seg).cumcount() + 1
-            if continues:
-                pos = pos + (seg == 0).astype("int64") * run_n
-            pos = pos.astype("int64")
-
-            same_tie = same_group & _same_as_previous(pdf, order_cols)
-            same_tie.iat[0] = bool(continues and run_order is not None
-                                   and _equal_to_values(pdf, order_cols, run_order))
-            tie_start = pos.where(~same_tie)
-            if same_tie.iat[0]:
-                tie_start.iat[0] = run_rank
-            rank_values = tie_start.ffill().astype("int64")
-
-            out = pdf[base_cols].copy()
-            if position:
-                out[position] = pos
-            if rank:
-                out[rank] = rank_values
-            for i, c in enumerate(previous):
-                shifted = pdf[c].astype(object).shift(1)
-                shifted = shifted.where(same_group, None)
-                shifted.iat[0] = prev_values[i] if (continues and prev_values is not None) else None
-                out[previous_prefix + c] = shifted
-            last = len(pdf) - 1
-            state = (
-                [_decode(_encode(pdf[g].iat[last])) for g in group_cols],
-                int(pos.iat[last]),
-                int(rank_values.iat[last]),
-                [_decode(_encode(pdf[o].iat[last])) for o in order_cols],
-                [_decode(_encode(pdf[c].iat[last])) for c in previous],
-            )
-            yield _fix_types(out, out_schema)
-
-    return with_pid.mapInPandas(number, out_schema)
-
-
-def _fix_types(pdf: pd.DataFrame, schema: T.StructType) -> pd.DataFrame:
-    for f in schema.fields:
-        if isinstance(f.dataType, (T.LongType, T.IntegerType)):
-            pdf[f.name] = pdf[f.name].astype("Int64")
-        elif isinstance(f.dataType, T.TimestampType):
-            pdf[f.name] = pd.to_datetime(pdf[f.name])
-    return pdf
+    folder = fresh_folder(spark, "ordered")
+    range_partitioned(df, *order).sortWithinPartitions(*order).select(
+        "*", F.monotonically_increasing_id().alias(_ROW)).write.parquet(folder)
+    written = spark.read.schema(StructType([*df.schema.fields, StructField(_ROW, LongType())])).parquet(folder)
+    return written.withColumn(_PIECE, F.shiftright(_ROW, 33))
+
+
+def _breaks(laid_out: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """For each piece that goes on with a group: the group's last row before it and how many come before that one."""
+    pieces = laid_out.groupBy(_PIECE, *group_cols).agg(F.count(F.lit(1)).alias("n"), F.max(_ROW).alias("last"))
+    so_far = Window.partitionBy(*group_cols).orderBy(_PIECE)
+    return pieces.select(
+        F.col("last").alias(_ROW), F.lead(_PIECE).over(so_far).alias("next_piece"),
+        (F.sum("n").over(so_far) - 1).alias(_BEFORE)).where("next_piece is not null")

@@ -17,13 +17,11 @@ rows = st.lists(st.tuples(groups, st.one_of(st.none(), st.integers(0, 6))), min_
 @settings(max_examples=8, deadline=None)
 @given(rows, st.integers(1, 6))
 def test_scan_matches_windows(spark, data, parts):
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     df = spark.createDataFrame([(g, o, i) for i, (g, o) in enumerate(data)], "g string, o int, id int").repartition(parts)
     got = scan_sorted(df, ["g"], [("o", True)], position="pos", rank="rk", previous=["o"])
     w = Window.partitionBy("g").orderBy(F.col("o").desc_nulls_last())
     ranks = {r["id"]: r["rk"] for r in df.withColumn("rk", F.rank().over(w)).collect()}
     out = got.collect()
-    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert len(out) == len(data)
     for r in out:
         assert r["rk"] == ranks[r["id"]]
@@ -76,3 +74,18 @@ def test_hot_group_is_spread_over_tasks(spark):
     assert hot_tasks > 1
     hot = out.filter(F.col("g") == "hot").orderBy("o").select("pos").collect()
     assert [r["pos"] for r in hot] == list(range(1, len(hot) + 1))
+
+
+def test_scan_keeps_large_integers_and_pieces_connect(spark):
+    # 2^53 + 1 and its like have no exact double; a null beside them must not change them
+    big = 2**53 + 1
+    data = [("g", i, None if i % 5 == 0 else big + i) for i in range(400)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = scan_sorted(spark.createDataFrame(data, "g string, o int, v long"), ["g"], [("o", False)],
+                          position="pos", rank="rk", previous=["v"]).orderBy("o").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert [(r.g, r.o, r.v) for r in out] == data
+    assert [r.pos for r in out] == [r.rk for r in out] == list(range(1, 401))
+    assert [r.prev_v for r in out] == [None] + [v for _, _, v in data[:-1]]
