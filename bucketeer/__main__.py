@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from bucketeer.plans import log_jobs, store_jobs, stream_jobs, topology_jobs, tuple_jobs, write_jobs
+from bucketeer.plans import log_jobs, store_jobs, stream_jobs, topology_jobs, trace_jobs, tuple_jobs, write_jobs
 
-JOB_MODULES = (store_jobs, tuple_jobs, log_jobs, topology_jobs, write_jobs, stream_jobs)
+JOB_MODULES = (store_jobs, tuple_jobs, log_jobs, topology_jobs, trace_jobs, write_jobs, stream_jobs)
 
 
 def jobs() -> dict:

@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from bucketeer.functions.timeuuid import is_v1_uuid, uuid_instant
 from bucketeer.operators import log_reports, routing, stages, tuple_reports
+from bucketeer.operators.common import range_partitioned
 from bucketeer.operators.keyed import STORE_KEY, last_write_wins
+from bucketeer.operators.ordered import scan_sorted
 from bucketeer.operators.store_reports import bucket_rank
 from bucketeer.plans.sql_parts import LWW_CTE, saved_at_sql
 from bucketeer.session import fresh_folder, use_utc
 from bucketeer.sources.tables import EMITTED_TUPLES, emitted_tuples, saver_writes, worker_log
 from bucketeer.store import tables as store
+from bucketeer.store.external import read_external, save_difference
 
 STORE_DATABASE = "bucketeer_store"
 
@@ -185,6 +188,80 @@ def read_time_range(spark: SparkSession, table: str, start: str, end: str) -> Da
     return with_instant.filter((F.col("saved_at") >= lo) & (F.col("saved_at") < hi))
 
 
+def external_store_save(spark: SparkSession, tables_dir: str, connector: str = "parquet",
+                        options: dict[str, str] | None = None) -> DataFrame:
+    """The store's current rows saved twice through a connector, which holds each once, and read back.
+
+    Without options the target is a new folder.
+    """
+    options = options or {"path": fresh_folder(spark, "external")}
+    rows = last_write_wins(saver_writes(spark, tables_dir)).select(*EXTERNAL_COLUMNS)
+    save_difference(rows, connector, options)
+    save_difference(rows, connector, options)
+    return read_external(spark, connector, options).select(*EXTERNAL_COLUMNS)
+
+
+EXTERNAL_COLUMNS = ["minute", "processtime", "interaction_time", "value", "saverid", "host"]
+
+
+# ---- the store in true minutes ---------------------------------------------------------------
+
+SHARDED_COLUMNS = [
+    ("bucket_minute", "TIMESTAMP"), ("shard", "INT"), ("saved_at", "TIMESTAMP"), ("minute", "STRING"),
+    ("interaction_time", "STRING"), ("processtime", "STRING"), ("value", "STRING"), ("saverid", "STRING"),
+    ("host", "STRING"), ("writetime", "BIGINT"), ("save_date", "DATE"),
+]
+SHARD_COUNT_COLUMNS = [("bucket_minute", "TIMESTAMP"), ("shards", "INT"), ("save_date", "DATE")]
+QUARANTINE_COLUMNS = [*store.STORE_COLUMNS[:-1], ("reason", "STRING")]
+#: Why a row can't be stored by the time in its key.
+NO_TIME = "not_a_version1_key"
+
+
+def run_store_rebucketing(writes: DataFrame, table: str, location: str, rows_per_shard: int = 1000) -> None:
+    """Move the store from one-second buckets in mixed zones to UTC minutes, in shards of bounded size.
+
+    ``table`` gets one row per valid key, ``<table>_shards`` each minute's number of
+    shards and ``<table>_quarantine`` the rows whose keys carry no time. Shards are
+    numbered from the newest rows on, so a minute's shards in order give its rows
+    newest first. Days are replaced as a whole, so a rerun leaves the same tables.
+    """
+    spark = writes.sparkSession
+    counts, quarantine = f"{table}_shards", f"{table}_quarantine"
+    store.bootstrap_table(spark, table, SHARDED_COLUMNS, location)
+    store.bootstrap_table(spark, counts, SHARD_COUNT_COLUMNS, f"{location}_shards")
+    store.bootstrap_table(spark, quarantine, QUARANTINE_COLUMNS, f"{location}_quarantine", ["reason"])
+
+    rows = last_write_wins(writes, count_col=None)
+    timed = rows.filter(is_v1_uuid(F.col("interaction_time"))).withColumn("saved_at", uuid_instant(F.col("interaction_time")))
+    newest = [("saved_at", True), ("interaction_time", True), ("minute", True)]
+    placed = scan_sorted(timed.withColumn("bucket_minute", F.date_trunc("minute", "saved_at")), ["bucket_minute"], newest,
+                         position="place")
+    sharded = placed.withColumn("shard", F.floor((F.col("place") - 1) / rows_per_shard).cast("int")).withColumn(
+        "save_date", F.to_date("saved_at"))
+    days = store.touched_days(sharded)
+    order = [F.col("save_date"), F.col("bucket_minute"), F.col("shard"), *[F.col(name).desc() for name, _ in newest]]
+    store.swap_partitions(range_partitioned(sharded, *order).sortWithinPartitions(*order), table, days)
+    shards = spark.table(table).filter(F.col("save_date").isin(days)).groupBy("save_date", "bucket_minute").agg(
+        (F.max("shard") + 1).alias("shards"))
+    store.swap_partitions(shards, counts, days)
+    untimed = rows.filter(~is_v1_uuid(F.col("interaction_time"))).withColumn("reason", F.lit(NO_TIME))
+    store.swap_partitions(untimed, quarantine, store.touched_days(untimed, "reason"), "reason")
+
+
+def read_shard(spark: SparkSession, table: str, bucket_minute: str, shard: int) -> DataFrame:
+    """One shard of a minute, newest first; ``<table>_shards`` says how many there are."""
+    at = F.to_timestamp(F.lit(bucket_minute))
+    rows = spark.table(table).filter((F.col("save_date") == F.to_date(at)) & (F.col("bucket_minute") == at) & (F.col("shard") == shard))
+    return rows.orderBy(F.desc("saved_at"), F.desc("interaction_time"), F.desc("minute"))
+
+
+def store_rebucketing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store moved to UTC minutes in shards of at most 1,000 rows, newest first."""
+    table, location = fresh_table(spark, "sharded")
+    run_store_rebucketing(saver_writes(spark, tables_dir), table, location)
+    return spark.table(table).drop("save_date")
+
+
 # ---- rejects and landing tables -------------------------------------------------------------
 
 def run_write_error_isolation(tuples: DataFrame, rejects: str, target: str) -> DataFrame:
@@ -278,6 +355,17 @@ FROM k
 
 TABLE_BOOTSTRAP_SQL = f"SELECT *, CAST({_SAVED_AT} AS DATE) AS save_date FROM saver_writes"
 
+EXTERNAL_STORE_SAVE_SQL = LWW_CTE + "SELECT minute, processtime, interaction_time, value, saverid, host FROM lww"
+
+STORE_REBUCKETING_SQL = LWW_CTE + f"""
+, timed AS (SELECT *, {_SAVED_AT} AS saved_at FROM lww WHERE {_SAVED_AT} IS NOT NULL)
+SELECT date_trunc('minute', saved_at) AS bucket_minute,
+       ((row_number() OVER (PARTITION BY date_trunc('minute', saved_at)
+                            ORDER BY saved_at DESC, interaction_time DESC, minute DESC) - 1) // 1000)::INT AS shard,
+       saved_at, minute, interaction_time, processtime, value, saverid, host, writetime
+FROM timed
+"""
+
 TABLE_SINK_SQL = f"""
 SELECT *, CAST({_SAVED_AT} AS DATE) AS save_date FROM saver_writes
 UNION ALL

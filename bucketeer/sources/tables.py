@@ -50,6 +50,18 @@ WORKER_LOG = T.StructType([
     T.StructField("message", T.StringType()),
 ])
 
+# Log lines of traced tuples, re-shipped copies included.
+TUPLE_TRACE = T.StructType([
+    T.StructField("trace_id", T.LongType()),
+    T.StructField("tuple_id", T.LongType()),
+    T.StructField("logged_at", T.TimestampType()),
+    T.StructField("host", T.StringType()),
+    T.StructField("component", T.StringType()),
+    T.StructField("task", T.IntegerType()),
+    T.StructField("level", T.StringType()),
+    T.StructField("message", T.StringType()),
+])
+
 # Host registry.
 WORKER_HOSTS = T.StructType([
     T.StructField("host_id", T.LongType()),
@@ -74,6 +86,7 @@ SCHEMAS = {
     "saver_writes": SAVER_WRITES,
     "emitted_tuples": EMITTED_TUPLES,
     "worker_log": WORKER_LOG,
+    "tuple_trace": TUPLE_TRACE,
     "worker_hosts": WORKER_HOSTS,
     "topology_edges": TOPOLOGY_EDGES,
 }
@@ -105,6 +118,11 @@ def worker_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "worker_log")
 
 
+def tuple_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log lines of traced tuples."""
+    return read_table(spark, tables_dir, "tuple_trace")
+
+
 def worker_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The host registry."""
     return read_table(spark, tables_dir, "worker_hosts")

@@ -146,14 +146,19 @@ def insert_new_keys(df: DataFrame, table: str, key: Sequence[str], day_col: str
     append_rows(newest_first(fresh, day_col) if "minute" in df.columns else fresh, table)
 
 
-def _swap_days(spark: SparkSession, table: str, rows: DataFrame, days: list, day_col: str) -> None:
+def swap_partitions(rows: DataFrame, table: str, values: Sequence, column: str = "save_date") -> None:
+    """Point the partitions of ``table`` with these values at freshly written rows, laid out as they come.
+
+    Readers see the old rows or the new ones. Replaced folders stay for a later clean-up.
+    """
+    spark = rows.sparkSession
     folder = os.path.join(table_location(spark, table), "_versions", uuid.uuid4().hex)
-    newest_first(rows, day_col).write.partitionBy(day_col).parquet(folder)
-    for d in days:
-        spec = f"{day_col}='{d}'" if d is not None else None
-        if spec is None:
+    rows.select(*spark.table(table).columns).write.partitionBy(column).parquet(folder)
+    for value in values:
+        if value is None:
             continue
-        target = os.path.join(folder, f"{day_col}={d}")
+        target = os.path.join(folder, f"{column}={value}")
+        spec = f"{column}='{value}'"
         spark.sql(f"ALTER TABLE {_quoted(table)} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{target}'")
         spark.sql(f"ALTER TABLE {_quoted(table)} PARTITION ({spec}) SET LOCATION '{target}'")
     spark.catalog.refreshTable(table)
@@ -175,7 +180,7 @@ def upsert_days(incoming: DataFrame, table: str, key: Sequence[str] = STORE_KEY,
     extra = [c for c in columns if c not in (*key, *value_cols, "writetime", day_col)]
     both = existing.unionByName(incoming.filter(F.col(day_col).isNotNull()).select(*columns))
     merged = last_write_wins(both, key=[*key, day_col], value_cols=[*value_cols, *extra], count_col=None)
-    _swap_days(spark, table, merged.select(*columns), days, day_col)
+    swap_partitions(newest_first(merged, day_col), table, days, day_col)
     return days
 
 
@@ -186,4 +191,4 @@ def compact_day(spark: SparkSession, table: str, day: str, key: Sequence[str] =
     rows = spark.table(table).filter(F.col(day_col) == F.lit(day).cast("date")).select(*columns)
     extra = [c for c in columns if c not in (*key, *value_cols, "writetime", day_col)]
     merged = last_write_wins(rows, key=[*key, day_col], value_cols=[*value_cols, *extra], count_col=None)
-    _swap_days(spark, table, merged.select(*columns), [day], day_col)
+    swap_partitions(newest_first(merged, day_col), table, [day], day_col)

@@ -10,11 +10,8 @@ and writes through a sink that is safe to replay:
 * running aggregates are written as versioned rows (one ``batch_id=<n>``
   folder per batch, rewritten if the batch is replayed) and read back newest
   version per key;
-* deduplication uses Spark's state store bounded by a watermark on the
-  landing time: redelivered copies repeat the whole row, landing time
-  included, so the key ``(id, landing time)`` equals the id and state for old
-  times can be dropped; a copy arriving after that is behind the watermark
-  and dropped as well.
+* deduplication keeps every id in Spark's state store, without a watermark, so
+  files may arrive in any order and no row is taken for late.
 
 ``bounded=True`` runs ``trigger(availableNow=True)``: process what has landed,
 then stop. Otherwise the query keeps running on a processing-time trigger.
@@ -36,9 +33,12 @@ from bucketeer.functions.draws import seeded_choice
 from bucketeer.functions.timetext import bucket_text
 from bucketeer.functions.timeuuid import is_v1_uuid, uuid_instant
 from bucketeer.operators import log_reports, routing
+from bucketeer.operators.common import top_k_per_group
 from bucketeer.operators.keyed import last_write_wins
 from bucketeer.operators.ordered import scan_sorted
 from bucketeer.operators.stages import LETTERS, SENTENCES
+from bucketeer.operators.tuple_reports import nfc
+from bucketeer.session import ship_package
 from bucketeer.store import tables as store
 
 
@@ -182,6 +182,34 @@ def start_error_windows(stream: DataFrame, folder: str, checkpoint: str, bounded
     return _trigger(writer, bounded).start()
 
 
+def start_word_counts(stream: DataFrame, folder: str, checkpoint: str, bounded: bool = True) -> StreamingQuery:
+    """How many sentence tuples of each hour contain each word; updated counts are written after every batch.
+
+    Words are told apart without regard to case, spacing or Unicode form. Every tuple
+    counts once, in the hour it was emitted in, however late it lands.
+    """
+    ship_package(stream.sparkSession)
+    tuples = dedup_tuples(stream.filter((F.col("source") == "sentence") & F.col("word").isNotNull() & F.col("emitted_at").isNotNull())
+                          .select("tuple_id", "word", "emitted_at"))
+    words = tuples.select(F.date_trunc("hour", "emitted_at").alias("hour"),
+                          F.explode(F.array_distinct(F.split(F.lower(nfc(F.col("word"))), r"\p{IsWhite_Space}+"))).alias("word"))
+    counts = words.filter("word <> ''").groupBy("hour", "word").agg(F.count(F.lit(1)).alias("tuples"))
+    writer = (counts.writeStream.outputMode("update").foreachBatch(_versioned_write(folder))
+              .option("checkpointLocation", checkpoint))
+    return _trigger(writer, bounded).start()
+
+
+def trending_words(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words of each hour whose tuples rose most against the hour before, from counts per hour and word."""
+    before = counts.select((F.col("hour") + F.make_interval(hours=F.lit(1))).alias("hour"), "word",
+                           F.lit(0).cast("long").alias("tuples"), (-F.col("tuples")).alias("rise"))
+    both = counts.withColumn("rise", F.col("tuples")).unionByName(before).groupBy("hour", "word").agg(
+        F.sum("tuples").alias("tuples"), F.sum("rise").alias("rise"))
+    order = [F.desc("rise"), F.desc("tuples"), F.asc("word")]
+    return top_k_per_group(both.filter("rise > 0"), ["hour"], order, k, "word_rank", F.col("word")).select(
+        "hour", "word_rank", "word", "tuples", "rise")
+
+
 def start_session_state(stream: DataFrame, folder: str, checkpoint: str, bounded: bool = True) -> StreamingQuery:
     """Whether each component task has an open session, from its latest lifecycle line."""
     lines = (stream.filter(F.col("message").isin(log_reports.SESSION_OPENED, log_reports.SESSION_CLOSED)

@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["saver_writes", "emitted_tuples", "worker_log", "worker_hosts", "topology_edges"]
+TABLES = ["saver_writes", "emitted_tuples", "worker_log", "tuple_trace", "worker_hosts", "topology_edges"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
