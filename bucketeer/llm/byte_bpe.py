@@ -21,7 +21,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bucketeer.llm.common import prepare_python, table
+from bucketeer.llm.common import frees_memory, prepare_python, table
 
 #: Split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -80,6 +80,7 @@ def encode(documents: DataFrame, rank_path: str) -> DataFrame:
     prepare_python(documents.sparkSession)
     ranks = documents.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
 
+    @frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = build_encoding(ranks.value)
         for batch in batches:
@@ -102,6 +103,7 @@ def decode(encoded: DataFrame, rank_path: str) -> DataFrame:
     ranks = encoded.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
 
     @F.arrow_udf("binary")
+    @frees_memory
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = build_encoding(ranks.value)
         for ids in batches:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
+import inspect
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +33,30 @@ def prepare_python(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
+def frees_memory(work: Callable) -> Callable:
+    """``work`` as a task's function that gives unused memory back to the system when it ends.
+
+    Spark's Python workers wait for further tasks, and would otherwise hold on to
+    as much memory as any earlier task of theirs needed.
+    """
+    def trim() -> None:
+        if hasattr(ctypes.CDLL(None), "malloc_trim"):
+            ctypes.CDLL(None).malloc_trim(0)
+
+    @wraps(work)
+    def every(rows):
+        yield from work(rows)
+        trim()
+
+    @wraps(work)
+    def one(rows):
+        made = work(rows)
+        trim()
+        return made
+
+    return every if inspect.isgeneratorfunction(work) else one
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One of the corpus tables."""
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
@@ -74,6 +101,7 @@ def key_filter(keys: DataFrame, rows: int, repeated: bool = False) -> Broadcast:
     prepare_python(keys.sparkSession)
     bits = filter_bits(rows)
 
+    @frees_memory
     def cells_by_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
@@ -84,6 +112,7 @@ def key_filter(keys: DataFrame, rows: int, repeated: bool = False) -> Broadcast:
             yield pa.RecordBatch.from_arrays([pa.array(segments.astype(np.int32)), pa.array(packed, pa.binary())],
                                              ["segment", "cells"])
 
+    @frees_memory
     def segment_bitmap(group: pa.Table) -> pa.Table:
         count = np.zeros(SEGMENT_BITS, np.uint8)
         for packed in group.column("cells").to_pylist():

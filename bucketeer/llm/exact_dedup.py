@@ -12,6 +12,7 @@ whatever their names; an empty table gives an empty result.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -19,13 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from bucketeer.llm.common import in_filter, join_groups, key_filter, materialise, prepare_python, table, text_bytes
+from bucketeer.llm.common import (
+    frees_memory, in_filter, join_groups, key_filter, materialise, prepare_python, table, text_bytes,
+)
 
 
 @F.arrow_udf(StringType())
-def text_sha256(text: pa.Array) -> pa.Array:
+@frees_memory
+def text_sha256(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Lower-case hex SHA-256 of each text in UTF-8, lower-cased A to Z first (bytes.lower leaves the rest)."""
-    return pa.array([hashlib.sha256(x.lower()).hexdigest() for x in text_bytes(text)], pa.string())
+    for text in batches:
+        yield pa.array([hashlib.sha256(x.lower()).hexdigest() for x in text_bytes(text)], pa.string())
 
 
 def possibly_repeated(hashed: DataFrame, repeats: Broadcast) -> DataFrame:

@@ -30,7 +30,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bucketeer.llm.common import in_filter, input_bytes, join_groups, key_filter, materialise, prepare_python, table, text_bytes
+from bucketeer.llm.common import (
+    frees_memory, in_filter, input_bytes, join_groups, key_filter, materialise, prepare_python, table, text_bytes,
+)
 from bucketeer.llm.components import connected_components
 from bucketeer.llm.shingles import set_key, shingle_set
 
@@ -44,13 +46,14 @@ BLOCK_SHINGLES = 250_000
 RARITY = (2, 4, 12, 50)
 #: Inverted lists that hold more than one in so many of a task's sets are also kept as flags.
 DENSE_SHARE = 8
-#: Source bytes per hash range when counting shingles, and the most ranges.
-RANGE_BYTES, MAX_RANGES = 1 << 22, 20_000
+#: Source bytes per hash range when counting shingles.
+RANGE_BYTES = 1 << 22
 
 
 def describe_sets(documents: DataFrame) -> DataFrame:
     """Write doc_id, row_key (hash of doc_id and text), n_shingles and set_key of every document."""
 
+    @frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(text) for text in text_bytes(batch.column(2))]
@@ -65,7 +68,7 @@ def describe_sets(documents: DataFrame) -> DataFrame:
 
 def repeated_shingles(documents: DataFrame) -> DataFrame:
     """set_key and how many of its shingles other sets have too, where there are any."""
-    ranges = min(MAX_RANGES, max(8, input_bytes(documents) // RANGE_BYTES))
+    ranges = max(8, input_bytes(documents) // RANGE_BYTES)
 
     def pack(sets: dict[int, np.ndarray]) -> pa.RecordBatch:
         keys = np.fromiter(sets, np.int64, len(sets))
@@ -79,12 +82,10 @@ def repeated_shingles(documents: DataFrame) -> DataFrame:
         first = np.zeros(len(shingles), bool)
         first[starts] = True
         in_range = ((shingles >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
-        bounds = np.searchsorted(in_range, np.arange(ranges + 1))
+        present, begins = np.unique(in_range, return_index=True)
         rows = []
-        for r in range(ranges):
-            part = slice(bounds[r], bounds[r + 1])
-            if bounds[r] == bounds[r + 1]:
-                continue
+        for r, begin, end in zip(present, begins, [*begins[1:], len(shingles)]):
+            part = slice(begin, end)
             here, common = owner[part], shared[part]
             prints = shingles[part].astype(np.uint32)
             own = np.unique(here)
@@ -98,6 +99,7 @@ def repeated_shingles(documents: DataFrame) -> DataFrame:
             [pa.array(columns[0], pa.int32())] + [pa.array(x, pa.binary()) for x in columns[1:]],
             ["range", "keys", "settled", "counts", "prints", "known"])
 
+    @frees_memory
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets: dict[int, np.ndarray] = {}
         held = 0
@@ -114,6 +116,7 @@ def repeated_shingles(documents: DataFrame) -> DataFrame:
         if sets:
             yield pack(sets)
 
+    @frees_memory
     def count(group: pa.Table) -> pa.Table:
         def joined(name: str, kind: type) -> np.ndarray:
             return np.concatenate([np.frombuffer(x, kind) for x in group.column(name).to_pylist()])
@@ -141,6 +144,7 @@ def repeated_shingles(documents: DataFrame) -> DataFrame:
         return pa.table({"part": pa.array(parts, pa.int64()), "keys": pa.array([keys[x].tobytes() for x in pieces], pa.binary()),
                          "repeated": pa.array([total[x].astype(np.int64).tobytes() for x in pieces], pa.binary())})
 
+    @frees_memory
     def add(group: pa.Table) -> pa.Table:
         keys, repeated = (np.concatenate([np.frombuffer(x, np.int64) for x in group.column(name).to_pylist()]) for name in ("keys", "repeated"))
         own, place = np.unique(keys, return_inverse=True)
@@ -164,6 +168,7 @@ def candidate_sets(documents: DataFrame, described: DataFrame) -> DataFrame:
     def may_be_wanted(key: pa.Array) -> pa.Array:
         return pa.array(in_filter(key.to_numpy(zero_copy_only=False), rows.value))
 
+    @frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingle_set(text) for text in text_bytes(batch.column(0))]
@@ -180,6 +185,7 @@ def candidate_sets(documents: DataFrame, described: DataFrame) -> DataFrame:
 def neighbourhoods(sets: DataFrame) -> DataFrame:
     """set_key and component: sets that share one of their rarest shingles are in one component."""
 
+    @frees_memory
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for packed in batch.column(0).to_pylist():
@@ -192,6 +198,7 @@ def neighbourhoods(sets: DataFrame) -> DataFrame:
         common = counts.where(F.col("count") >= least).select("shingle")
         steps.append(key_filter(common, common.count()))
 
+    @frees_memory
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
@@ -222,6 +229,7 @@ def search_links(sets: DataFrame, neighbours: DataFrame) -> DataFrame:
         F.concat_ws("-", "component", F.least("part", "other"), F.greatest("part", "other")).alias("task"),
         "set_key", "shingles")
 
+    @frees_memory
     def search(group: pa.Table) -> pa.Table:
         keys = group.column("set_key").to_numpy()
         links = divide_skip([np.frombuffer(x, np.uint64) for x in group.column("shingles").to_pylist()])

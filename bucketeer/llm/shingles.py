@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 SHINGLE_WORDS = 5
 #: Texts are hashed in slices of about so many bytes, cut between words.
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
 
 _random = np.random.Generator(np.random.PCG64(20240229))
 #: A random value for each byte; A to Z share those of a to z.
@@ -19,18 +21,22 @@ _STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 _SHIFT = np.uint64(31)
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """A 64-bit hash of each word of a UTF-8 text, equal for words that differ only in the case of A to Z."""
-    if len(text) <= SLICE_BYTES:
-        return _word_hashes(text)
-    parts, start = [], 0
+def slices(text: bytes, in_word: np.ndarray) -> Iterator[bytes]:
+    """The text in pieces of about SLICE_BYTES, cut between words."""
+    start = 0
     while start < len(text):
         end = min(len(text), start + SLICE_BYTES)
-        while end < len(text) and IN_WORD[text[end]]:
+        while end < len(text) and in_word[text[end]]:
             end += 1
-        parts.append(_word_hashes(text[start:end]))
+        yield text[start:end]
         start = end
-    return np.concatenate(parts)
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of each word of a UTF-8 text, equal for words that differ only in the case of A to Z."""
+    if len(text) <= SLICE_BYTES:
+        return _word_hashes(text)
+    return np.concatenate([_word_hashes(piece) for piece in slices(text, IN_WORD)])
 
 
 def _word_hashes(text: bytes) -> np.ndarray:
@@ -52,10 +58,9 @@ IN_LETTER_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 def letter_word_features(text: bytes, starts: tuple[int, ...] = (4, 5, 6)) -> np.ndarray:
     """Sorted distinct 32-bit hashes of a text's words, without punctuation, and of their first bytes."""
-    raw = np.frombuffer(text, np.uint8)
     found = []
-    for begin in range(0, len(raw), SLICE_BYTES):  # a word across two slices counts as two
-        part = raw[begin:begin + SLICE_BYTES]
+    for piece in slices(text, IN_LETTER_WORD):
+        part = np.frombuffer(piece, np.uint8)
         inside = IN_LETTER_WORD[part]
         edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
         lengths = edges[1::2] - edges[::2]

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bucketeer.llm.common import prepare_python, table, text_bytes
+from bucketeer.llm.common import frees_memory, prepare_python, table, text_bytes
 from bucketeer.llm.shingles import letter_word_features
 
 #: Labelled documents used to fit the model.
@@ -101,6 +101,7 @@ def fit(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_RO
     sample = labels.where("toxic is not null").orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_rows).groupBy(
         "doc_id").agg(F.max("toxic").alias("toxic"))
 
+    @frees_memory
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
@@ -136,16 +137,18 @@ def score(documents: DataFrame, model: SeverityModel) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
-    def severity(text: pa.Array) -> pa.Array:
+    @frees_memory
+    def severity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         features, weights, thresholds = shared.value
-        scores = np.zeros(len(text))
-        for i, content in enumerate(text_bytes(text)):
-            found = letter_word_features(content)
-            at = np.searchsorted(found, features)
-            has = at < len(found)
-            has[has] = found[at[has]] == features[has]
-            scores[i] = weights[has].sum()
-        return pa.array(severity_of(scores, thresholds))
+        for text in batches:
+            scores = np.zeros(len(text))
+            for i, content in enumerate(text_bytes(text)):
+                found = letter_word_features(content)
+                at = np.searchsorted(found, features)
+                has = at < len(found)
+                has[has] = found[at[has]] == features[has]
+                scores[i] = weights[has].sum()
+            yield pa.array(severity_of(scores, thresholds))
 
     return documents.select(F.struct("*").alias("row"), severity("text").alias("severity"))
 
