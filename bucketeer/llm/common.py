@@ -34,7 +34,7 @@ def prepare_python(spark: SparkSession) -> None:
 
 
 def frees_memory(work: Callable) -> Callable:
-    """``work`` as a task's function that gives unused memory back to the system when it ends.
+    """``work`` as a task's function that gives unused memory back to the system after each batch and at its end.
 
     Spark's Python workers wait for further tasks, and would otherwise hold on to
     as much memory as any earlier task of theirs needed.
@@ -43,9 +43,15 @@ def frees_memory(work: Callable) -> Callable:
         if hasattr(ctypes.CDLL(None), "malloc_trim"):
             ctypes.CDLL(None).malloc_trim(0)
 
+    def trimmed(batches):
+        for batch in batches:
+            yield batch
+            del batch
+            trim()
+
     @wraps(work)
-    def every(rows):
-        yield from work(rows)
+    def every(batches):
+        yield from work(trimmed(batches))
         trim()
 
     @wraps(work)
@@ -80,11 +86,6 @@ def text_bytes(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(kind).to_pylist()]
 
 
-def input_bytes(df: DataFrame) -> int:
-    """Spark's estimate of the size of a DataFrame's source."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def filter_bits(rows: int, bits_per_row: int = 16) -> int:
     """A power of two of bits for a filter over so many rows, at most MAX_FILTER_BITS."""
     return min(MAX_FILTER_BITS, max(SEGMENT_BITS, 1 << (max(1, rows) * bits_per_row - 1).bit_length()))

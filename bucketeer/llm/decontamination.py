@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bucketeer.llm.common import materialise, prepare_python, table, text_bytes
+from bucketeer.llm.common import frees_memory, materialise, prepare_python, table, text_bytes
 
 WINDOW_WORDS = 10
 #: Benchmark items searched for in one pass over the documents; more items take more passes.
@@ -93,6 +93,7 @@ def word_frequencies(documents: DataFrame, words: set[bytes]) -> dict[bytes, int
     """In how many documents each of the words occurs, over all documents."""
     wanted = documents.sparkSession.sparkContext.broadcast(frozenset(words))
 
+    @frees_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[bytes] = Counter()
         for batch in batches:
@@ -110,17 +111,19 @@ def search(rows: DataFrame, index: WindowIndex) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(index)
 
     @F.arrow_udf(f"struct<{FOUND.replace(' long', ':long').replace(' array', ':array')}>")
-    def found(text: pa.Array, hits: pa.Array, items: pa.Array) -> pa.Array:
-        out = []
-        for content, spans, ids in zip(text_bytes(text), hits.to_pylist(), items.to_pylist()):
-            words = words_of(content)
-            new_spans, new_ids = find_windows(words, shared.value)
-            spans = merge_spans([(x["start"], x["end"]) for x in spans] + new_spans) if spans else new_spans
-            out.append({"n_words": len(words), "hits": [{"start": a, "end": b} for a, b in spans],
-                        "items": sorted(new_ids.union(ids))})
-        return pa.array(out, pa.struct([
-            ("n_words", pa.int64()), ("hits", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
-            ("items", pa.list_(pa.string()))]))
+    @frees_memory
+    def found(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for text, hits, items in batches:
+            out = []
+            for content, spans, ids in zip(text_bytes(text), hits.to_pylist(), items.to_pylist()):
+                words = words_of(content)
+                new_spans, new_ids = find_windows(words, shared.value)
+                spans = merge_spans([(x["start"], x["end"]) for x in spans] + new_spans) if spans else new_spans
+                out.append({"n_words": len(words), "hits": [{"start": a, "end": b} for a, b in spans],
+                            "items": sorted(new_ids.union(ids))})
+            yield pa.array(out, pa.struct([
+                ("n_words", pa.int64()), ("hits", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
+                ("items", pa.list_(pa.string()))]))
 
     return rows.select("row", "text", found("text", "hits", "items").alias("found")).select("row", "text", "found.*")
 

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bucketeer.llm.common import (
-    frees_memory, in_filter, input_bytes, join_groups, key_filter, materialise, prepare_python, table, text_bytes,
+    frees_memory, in_filter, join_groups, key_filter, materialise, prepare_python, table, text_bytes,
 )
 from bucketeer.llm.components import connected_components
 from bucketeer.llm.shingles import set_key, shingle_set
@@ -46,8 +46,8 @@ BLOCK_SHINGLES = 250_000
 RARITY = (2, 4, 12, 50)
 #: Inverted lists that hold more than one in so many of a task's sets are also kept as flags.
 DENSE_SHARE = 8
-#: Source bytes per hash range when counting shingles.
-RANGE_BYTES = 1 << 22
+#: Shingles per hash range when counting them.
+RANGE_SHINGLES = 1 << 20
 
 
 def describe_sets(documents: DataFrame) -> DataFrame:
@@ -66,9 +66,9 @@ def describe_sets(documents: DataFrame) -> DataFrame:
         run, f"doc_id {doc_id}, row_key long, n_shingles long, set_key long"), "shingle-sets")
 
 
-def repeated_shingles(documents: DataFrame) -> DataFrame:
-    """set_key and how many of its shingles other sets have too, where there are any."""
-    ranges = max(8, input_bytes(documents) // RANGE_BYTES)
+def repeated_shingles(documents: DataFrame, total: int) -> DataFrame:
+    """set_key and how many of its shingles other sets have too, where there are any; ``total`` counts all shingles."""
+    ranges = max(8, total // RANGE_SHINGLES)
 
     def pack(sets: dict[int, np.ndarray]) -> pa.RecordBatch:
         keys = np.fromiter(sets, np.int64, len(sets))
@@ -160,7 +160,8 @@ def candidate_sets(documents: DataFrame, described: DataFrame) -> DataFrame:
     """Write set_key and shingles (packed) of each distinct set that may have a partner."""
     sets = described.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n_shingles"))
-    wanted = materialise(sets.join(repeated_shingles(documents), "set_key").where(F.col("repeated") * 100 >= F.col("n_shingles") * THRESHOLD)
+    total = described.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+    wanted = materialise(sets.join(repeated_shingles(documents, total), "set_key").where(F.col("repeated") * 100 >= F.col("n_shingles") * THRESHOLD)
                          .select("row_key"), "candidate-rows")
     rows = key_filter(wanted, wanted.count())
 
