@@ -8,11 +8,11 @@ Formatting assumes a UTC session zone, which the table readers set.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Iterable
+from functools import cache
 
-# Layout of the store's date text (English names, zone short name).
-DATE_TEXT_PATTERN = "EEE MMM dd HH:mm:ss zzz yyyy"
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 # Zone short names that date texts may carry and their offsets from UTC in minutes.
 ZONE_OFFSETS_MINUTES = {
@@ -27,38 +27,39 @@ ZONE_OFFSETS_MINUTES = {
     "AEDT": 660,
 }
 
-# Zones a bucket text can be rendered in: standard offset in minutes, standard and daylight short names.
-RENDER_ZONES = {
-    "UTC": (0, "UTC", "UTC"),
-    "America/New_York": (-300, "EST", "EDT"),
-    "Europe/London": (0, "GMT", "BST"),
-    "Europe/Berlin": (60, "CET", "CEST"),
-    "Asia/Kolkata": (330, "IST", "IST"),
-    "Australia/Sydney": (600, "AEST", "AEDT"),
-}
-
 # English month abbreviations, January first.
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
-_TEXT_RE = r"^[A-Za-z]{3} ([A-Za-z]{3}) (\d{2}) (\d{2}):(\d{2}):(\d{2}) ([A-Za-z]+) (\d{4})$"
-_ISO_RE = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})Z$"
+_TEXT_RE = r"^[A-Za-z]{3} ([A-Za-z]{3}) (\d{2}) (\d{2}):(\d{2}):(\d{2}) ([A-Za-z]+) (\d{4})\z"
+_ISO_RE = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})Z\z"
+
+
+@cache
+def zone_names(zone: str) -> dict[int, str]:
+    """The short names a zone goes by, by its offset from UTC in seconds, as Java knows them."""
+    jvm = SparkSession.active()._jvm
+    place = jvm.java.time.ZoneId.of(zone)
+    rules, namer = place.getRules(), jvm.java.time.format.DateTimeFormatter.ofPattern("zzz", jvm.java.util.Locale.ENGLISH)
+    names, at, end = {}, jvm.java.time.Instant.EPOCH, jvm.java.time.Instant.parse("2100-01-01T00:00:00Z")
+    while at is not None and at.isBefore(end):
+        names[rules.getOffset(at).getTotalSeconds()] = namer.format(at.atZone(place))
+        change = rules.nextTransition(at)
+        at = change and change.getInstant()
+    return names
+
+
+def offset_seconds(ts: Column, zone: str | Column) -> Column:
+    """How far a zone's clocks are ahead of UTC at an instant."""
+    return ((F.unix_micros(F.from_utc_timestamp(ts, zone)) - F.unix_micros(ts)) / F.lit(1_000_000)).cast("int")
 
 
 def bucket_text(ts: Column, zone: str = "UTC") -> Column:
-    """The store's one-second bucket text of an instant, in ``zone``."""
+    """The store's one-second bucket text of an instant, in ``zone`` (any IANA name)."""
     if zone == "UTC":
         return F.date_format(ts, "EEE MMM dd HH:mm:ss 'UTC' yyyy")
-    if zone not in RENDER_ZONES:
-        raise ValueError(f"no short zone names known for {zone!r}")
-    std_offset, std_name, dst_name = RENDER_ZONES[zone]
-    local = F.from_utc_timestamp(ts, zone)
-    offset_minutes = (F.unix_micros(local) - F.unix_micros(ts)) / F.lit(60_000_000)
-    name = F.when(offset_minutes == F.lit(std_offset), F.lit(std_name)).otherwise(F.lit(dst_name))
-    return F.when(
-        ts.isNotNull(),
-        F.concat(F.date_format(local, "EEE MMM dd HH:mm:ss"), F.lit(" "), name, F.lit(" "),
-                 F.date_format(local, "yyyy")),
-    )
+    local, offset = F.from_utc_timestamp(ts, zone), offset_seconds(ts, zone)
+    name = F.coalesce(*[F.when(offset == seconds, text) for seconds, text in zone_names(zone).items()])
+    return F.concat(F.date_format(local, "EEE MMM dd HH:mm:ss"), F.lit(" "), name, F.lit(" "), F.date_format(local, "yyyy"))
 
 
 def _zone_offsets() -> Column:
@@ -100,18 +101,10 @@ def parse_iso_utc(text: Column) -> Column:
     return F.when(text.rlike(_ISO_RE), wall)
 
 
-def truncate_to_second(ts: Column) -> Column:
-    """The instant with its fraction of a second dropped."""
-    return F.date_trunc("second", ts)
-
-
-def zone_name_at(ts: Column, zone: Column) -> Column:
-    """The short zone name an instant is written with in a per-row zone (null for zones not in ``RENDER_ZONES``)."""
-    def lookup(index: int) -> Column:
-        items = []
-        for name, spec in RENDER_ZONES.items():
-            items += [F.lit(name), F.lit(spec[index])]
-        return F.element_at(F.create_map(*items), zone)
-
-    offset_minutes = (F.unix_micros(F.from_utc_timestamp(ts, zone)) - F.unix_micros(ts)) / F.lit(60_000_000)
-    return F.when(offset_minutes == lookup(0), lookup(1)).otherwise(lookup(2))
+def zone_name_at(ts: Column, zone: Column, zones: Iterable[str]) -> Column:
+    """The short zone name an instant is written with in a per-row zone, one of ``zones``."""
+    names = [(f"{name} {seconds}", text) for name in zones for seconds, text in zone_names(name).items()]
+    if not names:
+        return F.lit(None).cast("string")
+    known = F.create_map(*[F.lit(x) for pair in names for x in pair])
+    return F.try_element_at(known, F.concat_ws(" ", zone, offset_seconds(ts, zone)))

@@ -95,18 +95,6 @@ def bucket_rank(writes: DataFrame) -> DataFrame:
     return ranked.select("minute", "interaction_time", "writetime", "saved_at", "bucket_rank")
 
 
-def time_range(writes: DataFrame, start: str, end: str) -> DataFrame:
-    """Stored rows saved in ``[start, end)``, numbered newest first.
-
-    The instant is part of the key, so the range filter runs before the
-    last-write-wins reduction and only the matching keys are shuffled.
-    """
-    in_range = (with_saved_at(writes)
-                .filter((F.col("saved_at") >= F.to_timestamp(F.lit(start)))
-                        & (F.col("saved_at") < F.to_timestamp(F.lit(end)))).drop("saved_at"))
-    return number_newest_first(with_saved_at(last_write_wins(in_range)))
-
-
 def number_newest_first(rows: DataFrame) -> DataFrame:
     """Stored rows numbered 1.. from the newest, by instant, then key text, then bucket text."""
     ranked = scan_sorted(rows, [], [("saved_at", True), ("interaction_time", True), ("minute", True)],
@@ -387,7 +375,8 @@ def host_zone_audit(writes: DataFrame, hosts: DataFrame) -> DataFrame:
     keyed = with_saved_at(last_write_wins(writes)).filter(F.col("saved_at").isNotNull())
     joined = keyed.join(registry, "host")
     written = F.regexp_extract(F.col("minute"), r" ([A-Za-z]+) \d{4}$", 1)
-    expected = zone_name_at(F.col("saved_at"), F.col("time_zone"))
+    zones = [row[0] for row in registry.select("time_zone").where("time_zone is not null").distinct().collect()]  # a few hundred exist
+    expected = zone_name_at(F.col("saved_at"), F.col("time_zone"), zones)
     return joined.groupBy("host", "time_zone").agg(
         F.count(F.lit(1)).alias("keys"),
         F.count_if(written == expected).alias("matching"),

@@ -45,7 +45,7 @@ def run_standard_graph(tuples: DataFrame, table: str, location: str, host: str,
     use_utc(spark)
     store.bootstrap_table(spark, table, store.PIPELINE_COLUMNS, location)
     rows = routing.standard_graph(tuple_reports.distinct_tuples(tuples), host, clock)
-    store.insert_new_keys(rows, table, key=["seq", "route"])
+    store.insert_new_keys(rows, table, key=["seq", "route"], fixed_days=clock == "logical")
 
 
 def full_pipeline(spark: SparkSession, tables_dir: str, host: str = "worker-0/127.0.0.1") -> DataFrame:
@@ -108,9 +108,10 @@ def run_keyed_upsert(writes: DataFrame, table: str, location: str, batch_id: int
 
     The batch is reduced to its newest row per key and overwrites only its own
     ``(save_date, batch_id)`` partitions, so applying it again changes nothing
-    and other days keep their files. ``read_upserts`` merges the batches. One
-    writer at a time for each batch id.
+    and other days keep their files. ``read_upserts`` merges the batches. The first
+    writer of a batch id claims it for its rows; other rows under that id are an error.
     """
+    store.claim_batch(writes, f"{location}_batches", batch_id)
     store.bootstrap_table(writes.sparkSession, table, UPSERT_COLUMNS, location, ["save_date", "batch_id"])
     rows = last_write_wins(with_save_date(writes), key=[*STORE_KEY, "save_date"])
     store.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), table)
@@ -132,14 +133,14 @@ def keyed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_store_import(writes: DataFrame, table: str, location: str, quarantine: str) -> None:
     """Import an exported write log into the day-partitioned store under last-write-wins.
 
-    Keys that are not version-1 UUIDs go to ``quarantine`` with a reason. The
-    merge is per touched day, so rerunning the import leaves the same table.
+    Keys that are not version-1 UUIDs go to ``quarantine`` with a reason, once each. The
+    merge is per touched day, so rerunning the import leaves the same tables.
     """
     spark = writes.sparkSession
     store.bootstrap_table(spark, table, store.STORE_COLUMNS_WITH_INSTANT, location)
     valid = is_v1_uuid(F.col("interaction_time"))
-    writes.filter(~valid).withColumn("reason", F.lit("not_a_version1_key")) \
-        .write.mode("append").parquet(quarantine)
+    rejected = writes.filter(~valid).withColumn("reason", F.lit(NO_TIME)).distinct()
+    save_difference(rejected, "parquet", {"path": quarantine}, key=rejected.columns)
     rows = (writes.filter(valid).withColumn("saved_at", uuid_instant(F.col("interaction_time")))
             .withColumn("save_date", F.to_date("saved_at")))
     store.upsert_days(rows, table)
@@ -265,11 +266,11 @@ def store_rebucketing(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- rejects and landing tables -------------------------------------------------------------
 
 def run_write_error_isolation(tuples: DataFrame, rejects: str, target: str) -> DataFrame:
-    """Split tuples into accepted and rejected; rejected rows go to ``rejects`` with reason and target."""
+    """Split tuples into accepted and rejected; rejected rows go to ``rejects`` once, with reason and target."""
     status = (tuple_reports.distinct_tuples(tuples).withColumn("reason", tuple_reports.validation_reason())
               .withColumn("status", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")))
-    status.filter(F.col("status") == "rejected").withColumn("target", F.lit(target)) \
-        .write.mode("append").parquet(rejects)
+    rejected = status.filter(F.col("status") == "rejected").withColumn("target", F.lit(target))
+    save_difference(rejected, "parquet", {"path": rejects}, key=rejected.columns)
     return status
 
 

@@ -24,6 +24,7 @@ import os
 import uuid
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,6 +111,30 @@ def append_rows(df: DataFrame, target: str | None, fmt: str = "parquet", partiti
         raise ValueError(f"table {target} does not exist")
 
 
+def claim_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Claim a batch id for these rows, or raise if it was claimed for others.
+
+    The claim is a file with a digest of the rows. A file system creates it for one
+    writer only, so of two writers with different rows the second one fails.
+    """
+    spark = rows.sparkSession
+    found = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")), F.bit_xor(F.xxhash64(*rows.columns))).first()
+    digest = " ".join(map(str, found))
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder, str(batch_id))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    try:
+        claim = files.create(path, False)
+    except Py4JJavaError:
+        if not files.exists(path):
+            raise
+        held = spark.read.text(path.toString()).first()
+        if held is None or held[0] != digest:
+            raise ValueError(f"batch {batch_id} was applied with other rows") from None
+        return
+    claim.write(bytearray(digest.encode()))
+    claim.close()
+
+
 def replace_partitions(df: DataFrame, table: str) -> None:
     """Overwrite the partitions of ``table`` that the rows fall into, and no others."""
     spark, setting = df.sparkSession, "spark.sql.sources.partitionOverwriteMode"
@@ -126,12 +151,22 @@ def touched_days(df: DataFrame, day_col: str = "save_date") -> list:
     return [r[0] for r in df.select(day_col).distinct().collect()]
 
 
-def insert_new_keys(df: DataFrame, table: str, key: Sequence[str], day_col: str = "save_date") -> None:
+def insert_new_keys(df: DataFrame, table: str, key: Sequence[str], day_col: str = "save_date",
+                    fixed_days: bool = True) -> None:
     """Append the rows whose key is not in the table yet, reading only the touched days.
 
     The days come from a first pass that reads only the columns they depend on.
+    Without ``fixed_days`` a row's day may change from run to run, so its key is
+    looked for in all of them: only key columns are read, and of these only the files
+    whose range of the first one overlaps that of the new rows.
     """
     spark = df.sparkSession
+    if not fixed_days:
+        first, last = df.agg(F.min(key[0]), F.max(key[0])).first()
+        existing = spark.table(table).filter(F.col(key[0]).between(first, last)).select(*key)
+        fresh = df.join(existing, [df[c].eqNullSafe(existing[c]) for c in key], "left_anti")
+        append_rows(newest_first(fresh, day_col) if "minute" in df.columns else fresh, table)
+        return
     days = touched_days(df, day_col)
     if not days:
         return

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from bucketeer.functions import timetext, timeuuid
 from bucketeer.functions.draws import seeded_index
 from bucketeer.functions.tags import strip_tags, tag_list, tagged
 from bucketeer.functions.timetext import bucket_text, parse_date_text, parse_iso_utc
@@ -134,3 +135,21 @@ def test_standard_graph_golden_rows(spark):
         r = got[route]
         assert (r["minute"], r["processtime"], r["interaction_time"], r["value"], r["saverid"]) == row
         assert r["host"] == "worker-0/127.0.0.1" and str(r["save_date"]) == "2024-01-01"
+
+
+@pytest.mark.parametrize("zone,instant,text", [
+    ("Asia/Tokyo", "2026-03-04 13:37:21", "Wed Mar 04 22:37:21 JST 2026"),
+    ("Pacific/Auckland", "2026-03-04 13:37:21", "Thu Mar 05 02:37:21 NZDT 2026"),
+    ("Pacific/Auckland", "2026-07-04 13:37:21", "Sun Jul 05 01:37:21 NZST 2026"),
+])
+def test_bucket_text_in_any_zone(spark, zone, instant, text):
+    row = spark.range(1).select(timetext.bucket_text(F.to_timestamp(F.lit(instant)), zone).alias("text"),
+                                timetext.zone_name_at(F.to_timestamp(F.lit(instant)), F.lit(zone), [zone]).alias("name")).first()
+    assert (row.text, row.name) == (text, text.split()[4])
+
+
+def test_texts_that_end_in_a_line_break_are_no_dates_or_keys(spark):
+    row = spark.range(1).select(timetext.parse_date_text(F.lit("Wed Mar 04 13:37:21 UTC 2026\n")),
+                                timetext.parse_iso_utc(F.lit("2026-03-04T13:37:21Z\n")),
+                                timeuuid.uuid_instant(F.lit("13814000-1dd2-11b2-8000-010000000000\n"))).first()
+    assert tuple(row) == (None, None, None)

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from bucketeer.functions.timeuuid import uuid_instant
 from bucketeer.plans import log_jobs, store_jobs, tuple_jobs, write_jobs
 from bucketeer.session import fresh_folder
 from bucketeer.sources.tables import emitted_tuples, saver_writes
@@ -60,19 +61,15 @@ def test_bootstrap_raises_on_other_schema(spark):
 
 def test_layout_files_are_newest_first_within_buckets(spark, small_dir):
     target = fresh_folder(spark, "layout")
-    rows = write_jobs.with_save_date(saver_writes(spark, small_dir))
+    rows = write_jobs.with_save_date(saver_writes(spark, small_dir)).withColumn("saved_at", uuid_instant(F.col("interaction_time")))
     store.newest_first(rows).write.partitionBy("save_date").parquet(target)
     files = glob.glob(os.path.join(target, "save_date=*", "*.parquet"))
     assert files
-    from tests.compare import duck as _duck
-    con = _duck(small_dir)
     for f in files:
-        t = pq.read_table(f, columns=["minute", "interaction_time"]).to_pandas()
-        con.register("f", t)
-        bad = con.execute(
-            "SELECT count(*) FROM (SELECT minute, lag(minute) OVER () AS pm, "
-            "row_number() OVER () AS rn FROM f) WHERE minute < pm").fetchall()[0][0]
-        assert bad == 0, f
+        stored = pq.read_table(f, columns=["minute", "saved_at"]).to_pylist()
+        for before, after in zip(stored, stored[1:]):
+            assert before["minute"] < after["minute"] or (
+                before["minute"] == after["minute"] and before["saved_at"] >= after["saved_at"]), f
 
 
 def test_upsert_is_idempotent_and_order_free(spark, odd_dir):
@@ -159,7 +156,7 @@ def test_upserts_leave_other_days_untouched(spark, small_dir):
     before = files()
     day = min(d for d, _ in before if d is not None)
     one_day = write_jobs.with_save_date(writes).filter(F.col("save_date") == day).drop("save_date")
-    write_jobs.run_keyed_upsert(one_day, table, location, 0)
+    write_jobs.run_keyed_upsert(one_day, table, location, 1)
     assert {d for d, _ in before ^ files()} == {day}
 
 
@@ -172,3 +169,36 @@ def test_rows_go_to_an_external_store_through_connector_options(spark, tmp_path)
     target = str(tmp_path / "external")
     store.append_rows(spark.range(3), None, "json", options={"path": target})
     assert spark.read.json(target).count() == 3
+
+
+def test_a_batch_id_belongs_to_its_rows(spark, tiny_dir):
+    writes = saver_writes(spark, tiny_dir)
+    table, location = write_jobs.fresh_table(spark, "claims_test")
+    write_jobs.run_keyed_upsert(writes, table, location, 7)
+    write_jobs.run_keyed_upsert(writes.repartition(3), table, location, 7)
+    with pytest.raises(ValueError, match="batch 7 was applied with other rows"):
+        write_jobs.run_keyed_upsert(writes.limit(5), table, location, 7)
+
+
+def test_reruns_reject_nothing_twice(spark, odd_dir):
+    # keys made up for the test: one without a time, one followed by a line end
+    writes = saver_writes(spark, odd_dir).limit(3).withColumn("interaction_time", F.lit("no key")).unionByName(
+        saver_writes(spark, odd_dir).limit(1).withColumn("interaction_time", F.concat("interaction_time", F.lit("\n"))))
+    table, location = write_jobs.fresh_table(spark, "rejects_test")
+    quarantine, rejects = fresh_folder(spark, "quarantine"), fresh_folder(spark, "rejects")
+    for _ in range(2):
+        write_jobs.run_store_import(writes, table, location, quarantine)
+        status = write_jobs.run_write_error_isolation(emitted_tuples(spark, odd_dir), rejects, "t")
+    assert spark.read.parquet(quarantine).count() == writes.distinct().count() and spark.table(table).isEmpty()
+    stored = spark.read.parquet(rejects)
+    rejected = status.filter("status = 'rejected'").withColumn("target", F.lit("t"))
+    assert stored.count() == rejected.count() > 0 and stored.exceptAll(rejected).isEmpty()
+
+
+def test_live_clock_stores_each_row_once_whatever_the_day(spark, odd_dir):
+    table, location = write_jobs.fresh_table(spark, "live_test")
+    tuples = emitted_tuples(spark, odd_dir)
+    write_jobs.run_standard_graph(tuples, table, location, "h")  # stored under the days of March 2026
+    before = spark.table(table).count()
+    write_jobs.run_standard_graph(tuples, table, location, "h", clock="live")
+    assert spark.table(table).count() == before > 0
