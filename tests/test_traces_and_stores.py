@@ -18,7 +18,8 @@ from bucketeer.streaming import queries
 from tests.compare import assert_same, duck
 
 CASES = [
-    (trace_jobs, "dropped_row_recovery"), (trace_jobs, "stage_latency_chain"), (write_jobs, "external_store_save"),
+    (trace_jobs, "dropped_row_recovery"), (trace_jobs, "stage_latency_chain"), (trace_jobs, "stage_backlog"),
+    (trace_jobs, "observed_topology"), (write_jobs, "external_store_save"),
     (write_jobs, "store_rebucketing"), (stream_jobs, "streaming_trending_words"),
 ]
 
