@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bucketeer.functions.timeuuid import uuid_instant
-from bucketeer.operators import keyed, store_reports
+from bucketeer.operators import keyed, search, store_reports
+from bucketeer.operators.stages import SENTENCES
 from bucketeer.plans import write_jobs
 from bucketeer.plans.sql_parts import LWW_CTE, parse_text_sql, saved_at_sql
 from bucketeer.session import fresh_folder
@@ -444,3 +445,28 @@ SELECT host, time_zone, count(*) AS keys, count(*) FILTER (WHERE written = expec
        list_sort(list_distinct(list(written))) AS zones_written
 FROM x GROUP BY host, time_zone
 """
+
+
+def payload_search(spark: SparkSession, tables_dir: str, phrases: tuple[str, ...] = tuple(SENTENCES)) -> DataFrame:
+    """The stored payloads that best match each phrase, found through a new word index."""
+    texts, words = fresh_folder(spark, "payload_texts"), fresh_folder(spark, "payload_words")
+    search.index_payloads(saver_writes(spark, tables_dir), texts, words)
+    return search.search_payloads(spark, texts, words, phrases)
+
+
+PAYLOAD_SEARCH_SQL = LWW_CTE + rf""",
+p AS (SELECT left(value, length(value) - length(regexp_extract(value, '((?:!! [^ !]+)+)$', 1))) AS payload, {SAVED_AT} AS saved_at
+      FROM lww WHERE value IS NOT NULL),
+w AS (SELECT list_filter(regexp_split_to_array(lower(nfc_normalize(payload)),
+               '[\x{{09}}-\x{{0D}}\x{{20}}\x{{85}}\x{{A0}}\x{{1680}}\x{{2000}}-\x{{200A}}\x{{2028}}\x{{2029}}\x{{202F}}\x{{205F}}\x{{3000}}]+'),
+             lambda x: x <> '') AS words, saved_at FROM p),
+t AS (SELECT array_to_string(words, ' ') AS text, any_value(list_distinct(words)) AS words, count(*) AS keys, max(saved_at) AS last_saved_at
+      FROM w WHERE len(words) > 0 GROUP BY 1),
+n AS (SELECT word, ln((SELECT count(*) FROM t) / count(*)) AS weight FROM (SELECT unnest(words) AS word FROM t) GROUP BY word),
+q AS (SELECT phrase, unnest(list_distinct(string_split(phrase, ' '))) AS word FROM (SELECT unnest({SENTENCES}) AS phrase)),
+s AS (SELECT phrase, text, round(sum(weight), 6) AS score, any_value(keys) AS keys, any_value(last_saved_at) AS last_saved_at
+      FROM q JOIN n USING (word) JOIN (SELECT text, keys, last_saved_at, unnest(words) AS word FROM t) USING (word) GROUP BY phrase, text)
+SELECT phrase, (row_number() OVER (PARTITION BY phrase ORDER BY score DESC, keys DESC, encode(text)))::INT AS match_rank,
+       text, score, keys, last_saved_at
+FROM s WHERE score > 0 QUALIFY match_rank <= 20
+"""

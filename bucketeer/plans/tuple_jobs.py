@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bucketeer.functions.tags import tagged
-from bucketeer.operators import routing, stages, tuple_reports
+from bucketeer.operators import load_test, routing, stages, tuple_reports
 from bucketeer.plans.sql_parts import parse_text_sql
 from bucketeer.sources.tables import emitted_tuples
 
@@ -329,3 +329,8 @@ SELECT t.run_id, t.source, t.tuples, r.rows - t.tuples AS copies, coalesce(l.los
 FROM t JOIN r ON t.run_id IS NOT DISTINCT FROM r.run_id AND t.source IS NOT DISTINCT FROM r.source
 LEFT JOIN l ON t.run_id IS NOT DISTINCT FROM l.run_id AND t.source IS NOT DISTINCT FROM l.source
 """
+
+
+def load_test_source(spark: SparkSession, tables_dir: str, factor: int = 10, seed: int = 42) -> DataFrame:
+    """Ten times the recorded traffic, minute by minute, with payloads drawn from the recorded ones."""
+    return load_test.multiplied_traffic(emitted_tuples(spark, tables_dir), factor, seed)

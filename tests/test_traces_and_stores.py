@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter
 
-from bucketeer.plans import stream_jobs, trace_jobs, write_jobs
+from bucketeer.plans import store_jobs, stream_jobs, trace_jobs, write_jobs
 from bucketeer.session import fresh_folder
 from bucketeer.sources.tables import emitted_tuples, read_stream, saver_writes, tuple_trace
 from bucketeer.store.external import read_external, save_difference
@@ -21,6 +21,7 @@ CASES = [
     (trace_jobs, "dropped_row_recovery"), (trace_jobs, "stage_latency_chain"), (trace_jobs, "stage_backlog"),
     (trace_jobs, "observed_topology"), (write_jobs, "external_store_save"),
     (write_jobs, "store_rebucketing"), (stream_jobs, "streaming_trending_words"),
+    (store_jobs, "payload_search"),
 ]
 
 
