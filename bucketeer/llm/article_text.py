@@ -2,8 +2,9 @@
 
 Each block of text passes points for its length and commas to the elements above
 it, which lose points for text inside links. The best element, or the article
-around it, is kept with those of its siblings that read like text. Menus, page
-headers and footers, sidebars, notices, adverts, forms, scripts and comments are
+around it, is kept with those of its siblings that read like text. Beside an article
+these are other articles, unless links make up three tenths of their text. Menus, page
+headers and footers, sidebars, notices, adverts, forms, buttons, drawings, scripts and comments are
 left out before scoring, by element, role, class or id. A form, or an element left
 out for its name alone, stays if it holds most of the page's text outside links:
 some sites wrap the whole page in one.
@@ -29,7 +30,10 @@ from bucketeer.llm.common import prepare_python, table
 # No alternative runs past the next "<", so that broken markup takes linear time.
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>"']|"[^"<]*"|'[^'<]*')*+|[^<>]*)>|<[!?/][^<>]*>""", re.S)
-RAW = {x: re.compile(rf"</{x}\b[^<>]*>?", re.I) for x in ("script", "style", "title", "noscript", "template", "textarea", "iframe")}
+RAW = {x: re.compile(rf"</{x}\b[^<>]*>?", re.I) for x in (
+    "script", "style", "title", "noscript", "template", "textarea", "iframe", "button", "svg")}
+#: Elements that may lack an end, and then hold nothing.
+MAY_LACK_END = frozenset({"button", "svg"})
 
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
@@ -78,7 +82,7 @@ class Page:
         self.open, self.open_tags = [0], {}
         self.pieces: list[str] = []
         self.linked, self.in_link = 0, False
-        at = 0
+        at, never_ended = 0, set()
         while at < len(html):
             markup = MARKUP.search(html, at)
             self.add_text(html[at:markup.start() if markup else len(html)])
@@ -86,9 +90,16 @@ class Page:
                 break
             at = markup.end()
             tag = (markup[2] or "").lower()
+            if tag in MAY_LACK_END and (tag in never_ended or markup[3].endswith("/")):
+                continue
             if tag in RAW and not markup[1]:
                 end = RAW[tag].search(html, at)
-                at = end.end() if end else len(html)
+                if end:
+                    at = end.end()
+                elif tag in MAY_LACK_END:
+                    never_ended.add(tag)
+                else:
+                    at = len(html)
             elif tag:
                 self.add_tag(tag, bool(markup[1]), markup[3])
         self.end_block()
@@ -187,7 +198,7 @@ def best_elements(page: Page) -> set[int]:
             article = around
         around = page.parent[around]
     if article is not None:
-        return {article}
+        return {article} | {i for i in range(1, len(score)) if page.tag[i] == "article" and page.parent[i] == page.parent[article] and density[i] < 0.3}
     siblings = {i for i in range(1, len(score)) if page.parent[i] == page.parent[best] and density[i] < 0.3
                 and (score[i] >= 0.2 * score[best] or page.tag[i] in TEXT_ELEMENTS)}
     return siblings | {best}

@@ -7,6 +7,9 @@ the third the listed keys that the second lets through, and so on until none is
 left. As the levels are fitted to every key that occurs in the corpus, a lookup
 there is exact, and no url is joined with the rules.
 
+The rows of the pages are kept as one struct column, so their own columns may have the
+names of the judgement's. Repeated urls are judged alike; no pages give no rows.
+
 The longest fitting rule decides. A url without a rule is allowed. A null url,
 or one without ``://``, has an empty host and path, which no rule fits.
 """
@@ -27,10 +30,11 @@ MAX_LEVEL_KEYS = 40_000_000
 
 
 def split_urls(pages: DataFrame) -> DataFrame:
-    """``pages`` with host and path of the url."""
+    """Every row of ``pages`` as the struct ``page``, with host and path of its url."""
     pattern = r"(?s)^.*?://([^/?#]*)([^?#]*)"
     url = F.coalesce("url", F.lit(""))
-    return pages.withColumns({"host": ascii_lower(F.regexp_extract(url, pattern, 1)), "path": F.regexp_extract(url, pattern, 2)})
+    return pages.select(F.struct("*").alias("page"), ascii_lower(F.regexp_extract(url, pattern, 1)).alias("host"),
+                        F.regexp_extract(url, pattern, 2).alias("path"))
 
 
 def url_keys(path_lengths: list[int]) -> Column:
@@ -65,7 +69,7 @@ def in_cascade(levels: list[bytes], key: Column) -> Column:
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
-    """``pages`` with host, path, the longest fitting rule (host and path joined, or null) and its verdict.
+    """Every row of ``pages`` as the struct ``page``, with host, path, the longest fitting rule (host and path joined, or null) and its verdict.
 
     ``rules`` has columns host, path and verdict (allow or block).
     """
@@ -86,4 +90,4 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = F.array(*[F.struct(*[F.lit(x).alias(name) for name, x in zip(("host", "path", "verdict"), rule)]) for rule in RULES])
     rules = spark.range(1).select(F.inline(rows))
     return judge_urls(table(spark, tables_dir, "pages").select("page_id", "url"), rules).select(
-        "page_id", "host", "path", "rule", "verdict")
+        "page.page_id", "host", "path", "rule", "verdict")

@@ -32,6 +32,17 @@ def test_wrappers_of_the_whole_page_stay():
     assert article_text(f"<div><p>{P}</p></div><div hidden><p>{P * 9}</p></div><div class=comments><p>{P * 9}</p></div>") == P
 
 
+def test_further_articles_stay_unless_they_are_links():
+    articles = f"<article><h2>One</h2><p>{P}</p><p>{P}</p></article><article><h2>Two</h2><p>Short.</p></article>"
+    teaser = f"<article><a href=/x>{P}</a> More.</article>"
+    assert article_text(f"<div><nav>Menu</nav>{articles}{teaser}</div>") == f"One {P} {P} Two Short."
+
+
+def test_buttons_and_drawings_are_left_out():
+    assert article_text(f"<article><p>{P}</p><button type=button>Share <b>it</b></button><svg><text>x</text></svg><p>End.</article>") == f"{P} End."
+    assert article_text(f"<p>{P}<svg/> a <svg width=1> b <button>c") == f"{P} a b c"
+
+
 def test_markup():
     assert article_text('<p>a<!-- <p>x --> b<script>var t="</p><p>no";</script>\n c &lt;i&gt; 1 < 2 &amp d</p><p title="a > b">e') == "a b c <i> 1 < 2 & d e"
     assert article_text("") == article_text("<nav>x</nav>") == article_text("<!-- x") == ""
@@ -40,7 +51,7 @@ def test_markup():
 
 def test_long_broken_pages_take_linear_time():
     began = time.time()
-    for piece in ('<a "', "<div>", "</div>", "<!--", "<a<", "<script>", "<p>x", "&", "<div class='"):
+    for piece in ('<a "', "<div>", "</div>", "<!--", "<a<", "<script>", "<p>x", "&", "<div class='", "<button>", "<svg>x"):
         article_text(piece * 100_000)
     assert time.time() - began < 30
 

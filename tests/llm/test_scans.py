@@ -61,10 +61,12 @@ def test_url_verdicts_match_plain_rules(spark):
     paths = ["", "/", "/en/", "/en", "/EN/x", "/es/1", "/fr/", "/fr", "//", "/en/a/b"]
     urls = [f"{rng.choice(['http', 'https', ''])}://{rng.choice(hosts)}{rng.choice(paths)}{rng.choice(['', '?a=/x', '#t://y'])}" for _ in range(400)]
     urls += [None, "", "example.com/en/", "a://b://c.com/", "http://x.com/\nnew"]
-    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    pages = spark.createDataFrame([(i, url, "own", [i]) for i, url in enumerate(urls)] * 2, "page_id long, url string, host string, keys array<long>")
     rules = spark.createDataFrame(url_filter.RULES, "host string, path string, verdict string")
-    got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in url_filter.judge_urls(pages, rules).collect()}
-    assert got == {i: plain_verdict(u) for i, u in enumerate(urls)}
+    judged = url_filter.judge_urls(pages, rules).collect()
+    assert len(judged) == 2 * len(urls) and all(r.page.host == "own" and r.page["keys"] == [r.page.page_id] for r in judged)
+    assert {r.page.page_id: (r.host, r.path, r.rule, r.verdict) for r in judged} == {i: plain_verdict(u) for i, u in enumerate(urls)}
+    assert url_filter.judge_urls(pages.limit(0), rules).isEmpty()
 
 
 def test_cascade_is_exact_on_its_universe(spark):
