@@ -301,26 +301,24 @@ def hourly_keys(writes: DataFrame) -> DataFrame:
 def hourly_load_forecast(hourly: DataFrame, history_days: int | None = None) -> DataFrame:
     """Forecast each saver's rows per hour of the day after its history.
 
-    The model is the saver's hour-of-day profile: the mean rows in that hour
+    The model is the saver's hour-of-day profile: the median of the rows in that hour
     over the days from its first to its last day with writes (hours without
     writes count as zero), optionally only the last ``history_days`` days,
-    forecast for the calendar day after its last day.
+    forecast for the calendar day after its last day. A median leaves out a one-off
+    burst, such as a backlog flushed at once, which won't come again.
     """
     day = F.to_date("hour")
     spans = hourly.groupBy("saverid").agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"))
     if history_days:
         spans = spans.withColumn("first_day", F.greatest("first_day", F.date_sub("last_day", history_days - 1)))
-    in_span = hourly.join(spans, "saverid").filter((day >= F.col("first_day")) & (day <= F.col("last_day")))
-    profile = in_span.groupBy("saverid", F.hour("hour").alias("hour_of_day")).agg(F.sum("rows").alias("total"))
-    grid = spans.select("saverid", "first_day", "last_day",
-                        F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour_of_day"))
-    span_days = F.datediff("last_day", "first_day") + 1
-    return (grid.join(profile, ["saverid", "hour_of_day"], "left")
+    hours = spans.select("*", F.explode(F.sequence("first_day", "last_day")).alias("day")).select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour_of_day"))
+    hours = hours.withColumn("hour", F.to_timestamp("day") + F.make_interval(hours=F.col("hour_of_day")))
+    return (hours.join(hourly, ["saverid", "hour"], "left").groupBy("saverid", "last_day", "hour_of_day")
+            .agg(F.median(F.coalesce("rows", F.lit(0))).alias("forecast_rows"), F.count(F.lit(1)).cast("int").alias("history_days"))
             .select("saverid",
-                    (F.to_timestamp(F.date_add("last_day", 1)) + F.make_interval(hours=F.col("hour_of_day")))
-                    .alias("forecast_hour"),
-                    (F.coalesce(F.col("total"), F.lit(0)) / span_days).cast("double").alias("forecast_rows"),
-                    span_days.alias("history_days")))
+                    (F.to_timestamp(F.date_add("last_day", 1)) + F.make_interval(hours=F.col("hour_of_day"))).alias("forecast_hour"),
+                    "forecast_rows", "history_days"))
 
 
 def zone_split_buckets(writes: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ from bucketeer.functions.draws import seeded_choice
 from bucketeer.functions.timetext import bucket_text
 from bucketeer.functions.timeuuid import is_v1_uuid, uuid_instant
 from bucketeer.operators import log_reports, routing
-from bucketeer.operators.common import top_k_per_group
+from bucketeer.operators.common import range_partitioned, top_k_per_group
 from bucketeer.operators.keyed import last_write_wins
 from bucketeer.operators.ordered import scan_sorted
 from bucketeer.operators.stages import LETTERS, SENTENCES
@@ -247,13 +247,22 @@ def position_tuples(tuples: DataFrame) -> DataFrame:
     return numbered.select((F.col("pos") - 1).alias("value"), "tuple_id", F.col("received_at").alias("timestamp"))
 
 
-POSITIONED_SCHEMA = "value BIGINT, tuple_id BIGINT, timestamp TIMESTAMP"
+POSITIONED_SCHEMA = "value BIGINT, tuple_id BIGINT, timestamp TIMESTAMP, block BIGINT"
+#: Positions in one folder of a written replay; a batch reads only the folder it falls in.
+BLOCK_ROWS = 1_000_000
+
+
+def write_positions(tuples: DataFrame, folder: str, block_rows: int = BLOCK_ROWS) -> None:
+    """Write landed rows with their replay positions, in order and divided into blocks."""
+    rows = position_tuples(tuples).withColumn("block", F.floor(F.col("value") / block_rows))
+    range_partitioned(rows, F.col("value")).sortWithinPartitions("value").write.partitionBy("block").parquet(folder)
 
 
 def start_paced_replay(spark: SparkSession, positioned_folder: str, target: str, checkpoint: str,
                        rows_per_batch: int = 100, tasks: int = 10, mode: str = "bounded",
-                       rows_per_second: int = 100, total_rows: int | None = None) -> StreamingQuery:
-    """Replay positioned rows as a stream at a capped pace.
+                       rows_per_second: int = 100, total_rows: int | None = None,
+                       block_rows: int = BLOCK_ROWS) -> StreamingQuery:
+    """Replay the rows of ``write_positions`` as a stream at a capped pace.
 
     ``bounded`` processes the next ``rows_per_batch`` rows and stops (later
     runs on the checkpoint continue); ``drain`` keeps taking batches of that
@@ -269,6 +278,8 @@ def start_paced_replay(spark: SparkSession, positioned_folder: str, target: str,
         ticks = (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", rows_per_batch)
                  .option("numPartitions", tasks).load())
 
+    positioned = spark.read.schema(POSITIONED_SCHEMA).parquet(positioned_folder)  # lists the files once, for all batches
+
     def write(batch: DataFrame, batch_id: int) -> None:
         if mode == "live":
             bounds = batch.agg(F.min("value"), F.max("value")).first()
@@ -280,7 +291,7 @@ def start_paced_replay(spark: SparkSession, positioned_folder: str, target: str,
             lo, hi = batch_id * rows_per_batch, (batch_id + 1) * rows_per_batch - 1
         if total_rows is not None and lo >= total_rows:
             return
-        rows = spark.read.schema(POSITIONED_SCHEMA).parquet(positioned_folder).filter(F.col("value").between(lo, hi))
+        rows = positioned.filter(F.col("value").between(lo, hi) & F.col("block").between(lo // block_rows, hi // block_rows)).drop("block")
         out = rows.withColumn("run", (F.col("value") / rows_per_batch).cast("int") + 1)
         # each batch owns one folder; a replayed batch rewrites only that folder
         out.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")

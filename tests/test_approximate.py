@@ -57,7 +57,7 @@ def test_latency_quantiles_rank_error(spark, small_dir):
             assert abs(at_or_below - q * len(values)) <= 0.01 * len(values) + 1
 
 
-def test_forecast_beats_no_forecast_on_a_held_out_day(spark, small_dir):
+def test_forecast_is_close_on_a_held_out_day(spark, small_dir):
     hourly = store_reports.hourly_keys(saver_writes(spark, small_dir))
     last_day = hourly.select(F.max(F.to_date("hour"))).first()[0]
     held_out = last_day - dt.timedelta(days=1)
@@ -68,7 +68,8 @@ def test_forecast_beats_no_forecast_on_a_held_out_day(spark, small_dir):
     errors = joined.select(F.abs(F.col("forecast_rows") - F.coalesce("rows", F.lit(0))).alias("e"),
                            F.coalesce("rows", F.lit(0)).alias("a")).collect()
     assert len(errors) == 24 * forecast.select("saverid").distinct().count()
-    assert sum(r["e"] for r in errors) < sum(r["a"] for r in errors)
+    # The history holds a day with a burst, which a mean would spread over the forecast.
+    assert sum(r["e"] for r in errors) < 0.2 * sum(r["a"] for r in errors)
 
 
 def test_provenance_host(spark, small_dir):

@@ -109,17 +109,34 @@ def test_event_windows_are_final_counts(spark, odd_dir):
 
 def test_paced_bounded_runs_resume(spark, tiny_dir):
     positioned = fresh_folder(spark, "pos")
-    queries.position_tuples(emitted_tuples(spark, tiny_dir)).write.parquet(positioned)
+    queries.write_positions(emitted_tuples(spark, tiny_dir), positioned, block_rows=150)
     target, checkpoint = fresh_folder(spark, "paced"), fresh_folder(spark, "paced_cp")
     for _ in range(2):
-        queries.start_paced_replay(spark, positioned, target, checkpoint).awaitTermination()
+        queries.start_paced_replay(spark, positioned, target, checkpoint, block_rows=150).awaitTermination()
     values = sorted(r["value"] for r in spark.read.parquet(target).collect())
     assert values == list(range(200))
     fresh = fresh_folder(spark, "paced2")
-    queries.start_paced_replay(spark, positioned, fresh, fresh_folder(spark, "paced_cp2")).awaitTermination()
+    queries.start_paced_replay(spark, positioned, fresh, fresh_folder(spark, "paced_cp2"), block_rows=150).awaitTermination()
     assert sorted(r["value"] for r in spark.read.parquet(fresh).collect()) == list(range(100))
 
 
+def test_live_replay_keeps_its_pace(spark, tiny_dir):
+    import time
+
+    positioned, target = fresh_folder(spark, "live_pos"), fresh_folder(spark, "live_paced")
+    queries.write_positions(emitted_tuples(spark, tiny_dir), positioned)
+    began = time.time()
+    q = queries.start_paced_replay(spark, positioned, target, fresh_folder(spark, "live_paced_cp"), mode="live", rows_per_second=20)
+    try:
+        while time.time() < began + 60 and (q.lastProgress is None or q.lastProgress["batchId"] < 3):
+            time.sleep(0.2)
+    finally:
+        q.stop()
+    values = sorted(r["value"] for r in spark.read.parquet(target).collect())
+    assert values == list(range(len(values)))
+    assert 0 < len(values) <= 20 * (time.time() - began + 1)
+
+
 def test_paced_stream_replays_every_row_in_order(spark, tiny_dir):
     out = stream_jobs.paced_stream(spark, tiny_dir).orderBy("value").collect()
     n = emitted_tuples(spark, tiny_dir).count()
