@@ -25,9 +25,11 @@ from __future__ import annotations
 
 import uuid
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from bucketeer.functions.draws import seeded_choice
 from bucketeer.functions.timetext import bucket_text
@@ -210,6 +212,74 @@ def trending_words(counts: DataFrame, k: int = 10) -> DataFrame:
         "hour", "word_rank", "word", "tuples", "rise")
 
 
+def start_overdue_rows(tuples: DataFrame, trace: DataFrame, folder: str, checkpoint: str, bounded: bool = True,
+                       seconds: float = 30) -> StreamingQuery:
+    """Follow the rows that the standard graph owes its traced tuples, and report them once their time is up.
+
+    The state keeps each tuple's emit time and when each saver first stored it, so
+    files of both streams may arrive in any order and copies change nothing. While the
+    query runs on, a timer reports a tuple's rows ``seconds`` after it was emitted,
+    whether or not they are stored by then. A bounded run takes every tuple's time as
+    up. Lines that arrive later report its rows anew; ``overdue_rows`` reads the latest.
+    """
+    ship_package(tuples.sparkSession)
+    savers = sorted({saver for *_, saver in routing.STANDARD_ROUTES})
+    routes = {source: [(r, saver) for r, s, _, saver in routing.STANDARD_ROUTES if s == source] for _, source, *_ in routing.STANDARD_ROUTES}
+    wait = int(seconds * 1_000_000)
+
+    def follow(key, batches, state: GroupState):
+        source, emitted, traced, *stored = state.get if state.exists else (None, None, False, *[None] * len(savers))
+        for batch in batches:
+            for row_source, row_emitted, saver, at in zip(batch["source"], batch["emitted"], batch["saver"], batch["stored"]):
+                if row_source is not None:
+                    source, emitted = row_source, int(row_emitted)
+                else:
+                    traced = True
+                if saver is not None:
+                    i = savers.index(saver)
+                    stored[i] = int(at) if stored[i] is None else min(stored[i], int(at))
+        state.update((source, emitted, traced, *stored))
+        if not traced or emitted is None:
+            return
+        left = emitted + wait - state.getCurrentProcessingTimeMs() * 1000
+        if not bounded and left > 0:
+            state.setTimeoutDuration(left // 1000 + 1)
+            return
+        owed = routes[source]
+        yield pd.DataFrame({"seq": key[0], "route": [r for r, _ in owed], "saverid": [s for _, s in owed], "emitted": emitted,
+                            "stored": pd.array([stored[savers.index(s)] for _, s in owed], "Int64")})
+
+    saver = F.coalesce(*[F.when(F.col("message").startswith(f"{log_reports.STORE_PREFIX}{s} "), s) for s in savers])
+    # Emit and store times are integers of microseconds; as text they pass through pandas exactly, nulls included.
+    sent = tuples.filter(F.col("source").isin(*routes) & F.col("emitted_at").isNotNull()).select(
+        "tuple_id", "source", F.unix_micros("emitted_at").cast("string").alias("emitted"),
+        F.lit(None).cast("string").alias("saver"), F.lit(None).cast("string").alias("stored"))
+    passed = trace.filter("tuple_id is not null").select(
+        "tuple_id", F.lit(None).cast("string").alias("source"), F.lit(None).cast("string").alias("emitted"),
+        saver.alias("saver"), F.unix_micros("logged_at").cast("string").alias("stored"))
+    state = "source string, emitted long, traced boolean, " + ", ".join(f"stored_{s} long" for s in savers)
+    session, setting = tuples.sparkSession, "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = session.conf.get(setting)
+    rows = sent.unionByName(passed).groupBy("tuple_id").applyInPandasWithState(
+        follow, "seq long, route int, saverid string, emitted long, stored long", state, "update", GroupStateTimeout.ProcessingTimeTimeout)
+    writer = (rows.writeStream.outputMode("update").foreachBatch(_versioned_write(folder))
+              .option("checkpointLocation", checkpoint))
+    # Timers run in batches without data, which would keep a bounded run from ending. A query reads the setting as it starts.
+    session.conf.set(setting, str(not bounded).lower())
+    try:
+        return _trigger(writer, bounded).start()
+    finally:
+        session.conf.set(setting, before)
+
+
+def overdue_rows(reported: DataFrame, seconds: float = 30) -> DataFrame:
+    """The reported rows that weren't stored within ``seconds`` of their tuple's emission."""
+    delay = (F.col("stored") - F.col("emitted")) / 1e6
+    late = reported.filter(F.col("stored").isNull() | (F.col("stored") - F.col("emitted") > int(seconds * 1_000_000)))
+    return late.select("seq", "route", "saverid", F.timestamp_micros("emitted").alias("emitted_at"),
+                       F.timestamp_micros("stored").alias("stored_at"), delay.alias("delay_seconds"))
+
+
 def start_session_state(stream: DataFrame, folder: str, checkpoint: str, bounded: bool = True) -> StreamingQuery:
     """Whether each component task has an open session, from its latest lifecycle line."""
     lines = (stream.filter(F.col("message").isin(log_reports.SESSION_OPENED, log_reports.SESSION_CLOSED)

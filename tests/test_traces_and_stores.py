@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import os
 import shutil
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ CASES = [
     (trace_jobs, "dropped_row_recovery"), (trace_jobs, "stage_latency_chain"), (trace_jobs, "stage_backlog"),
     (trace_jobs, "observed_topology"), (write_jobs, "external_store_save"),
     (write_jobs, "store_rebucketing"), (stream_jobs, "streaming_trending_words"),
-    (store_jobs, "payload_search"),
+    (store_jobs, "payload_search"), (stream_jobs, "streaming_overdue_rows"),
 ]
 
 
@@ -140,3 +141,41 @@ def test_trending_words_ignore_file_order_and_restarts(spark, odd_dir):
     queries.start_word_counts(read_stream(stream_jobs.stream_session(spark), landed, "emitted_tuples"), folder, checkpoint).awaitTermination()
     found = queries.trending_words(queries.latest_versions(spark, folder, ["hour", "word"]))
     assert_same(found, duck(odd_dir), stream_jobs.STREAMING_TRENDING_WORDS_SQL)
+
+
+def test_overdue_rows_ignore_file_order_and_restarts(spark, odd_dir):
+    folder, checkpoint = fresh_folder(spark, "followed"), fresh_folder(spark, "followed_checkpoint")
+    landed = {name: fresh_folder(spark, f"landed_{name}") for name in ("emitted_tuples", "tuple_trace")}
+    parts = {name: fresh_folder(spark, f"parts_{name}") for name in landed}
+    emitted_tuples(spark, odd_dir).repartition(2, "task").write.parquet(parts["emitted_tuples"])
+    tuple_trace(spark, odd_dir).repartitionByRange(2, F.desc("logged_at")).write.parquet(parts["tuple_trace"])
+    for name in landed.values():
+        os.makedirs(name)
+    files = {name: sorted(glob.glob(f"{path}/*.parquet")) for name, path in parts.items()}
+    for name, i in (("tuple_trace", 0), ("emitted_tuples", 1), ("tuple_trace", 1), ("emitted_tuples", 0)):  # a restart for each
+        shutil.copy(files[name][i], landed[name])
+        session = stream_jobs.stream_session(spark)
+        streams = [read_stream(session, path, table) for table, path in landed.items()]
+        queries.start_overdue_rows(*streams, folder, checkpoint).awaitTermination()
+    found = queries.overdue_rows(queries.latest_versions(spark, folder, ["seq", "route"]))
+    assert_same(found, duck(odd_dir), stream_jobs.STREAMING_OVERDUE_ROWS_SQL)
+
+
+def test_rows_are_reported_when_their_time_is_up(spark):
+    folder, tuples, trace = (fresh_folder(spark, x) for x in ("alerts", "live_tuples", "live_trace"))
+    now = F.current_timestamp()
+    # Made up for the test: a tuple emitted now, with one line about it and no more to come.
+    spark.range(1).select(F.lit(7).cast("long").alias("tuple_id"), F.lit("word").alias("source"), now.alias("emitted_at")).write.parquet(tuples)
+    spark.range(1).select(F.lit(7).cast("long").alias("tuple_id"), F.lit("Emitting: word default [a, b]").alias("message"), now.alias("logged_at")).write.parquet(trace)
+    session = stream_jobs.stream_session(spark)
+    q = queries.start_overdue_rows(read_stream(session, tuples, "emitted_tuples"), read_stream(session, trace, "tuple_trace"), folder,
+                                   fresh_folder(spark, "alerts_checkpoint"), bounded=False, seconds=12)
+    try:
+        deadline, found = time.time() + 60, []
+        while time.time() < deadline and not found:
+            time.sleep(1)
+            if glob.glob(f"{folder}/batch_id=*/_SUCCESS"):
+                found = queries.overdue_rows(queries.latest_versions(spark, folder, ["seq", "route"]), 12).collect()
+    finally:
+        q.stop()
+    assert sorted((r.seq, r.route, r.saverid, r.stored_at) for r in found) == [(7, 1, "Saver2", None), (7, 2, "Saver3", None)]
