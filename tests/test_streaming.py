@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from bucketeer.plans import stream_jobs, write_jobs
@@ -25,6 +26,28 @@ def _landing(spark, tables_dir: str, parts: int) -> str:
     return folder
 
 
+@pytest.fixture(scope="module")
+def divided_dir(spark, odd_dir):
+    """The odd tables, each as a folder of three files."""
+    tables_dir = fresh_folder(spark, "divided")
+    for name in ("saver_writes", "emitted_tuples", "worker_log", "tuple_trace"):
+        folder = os.path.join(tables_dir, f"{name}.parquet")
+        os.makedirs(folder)
+        table = pq.read_table(os.path.join(odd_dir, f"{name}.parquet"))
+        step = -(-table.num_rows // 3)
+        for i in range(3):
+            pq.write_table(table.slice(i * step, step), os.path.join(folder, f"part-{i}.parquet"))
+    return tables_dir
+
+
+@pytest.mark.parametrize("name", [
+    "streaming_bucket_counts",
+])
+def test_tables_of_several_files(spark, odd_dir, divided_dir, name):
+    sql = getattr(stream_jobs, f"{name.upper()}_SQL")
+    assert assert_same(getattr(stream_jobs, name)(spark, divided_dir), duck(odd_dir), sql)
+
+
 def test_ingest_equals_batch_across_restarts(spark, odd_dir):
     landing = _landing(spark, odd_dir, 4)
     table, location = "bucketeer_store.stream_check", fresh_folder(spark, "stream_table")
