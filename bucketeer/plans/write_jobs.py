@@ -22,7 +22,7 @@ from bucketeer.plans.sql_parts import LWW_CTE, saved_at_sql
 from bucketeer.session import fresh_folder, use_utc
 from bucketeer.sources.tables import EMITTED_TUPLES, emitted_tuples, saver_writes, worker_log
 from bucketeer.store import tables as store
-from bucketeer.store.external import read_external, save_difference
+from bucketeer.store.external import read_external, save_difference, stored_aside
 
 STORE_DATABASE = "bucketeer_store"
 
@@ -196,7 +196,7 @@ def external_store_save(spark: SparkSession, tables_dir: str, connector: str = "
     Without options the target is a new folder.
     """
     options = options or {"path": fresh_folder(spark, "external")}
-    rows = last_write_wins(saver_writes(spark, tables_dir)).select(*EXTERNAL_COLUMNS)
+    rows = stored_aside(last_write_wins(saver_writes(spark, tables_dir)).select(*EXTERNAL_COLUMNS), "current_rows")
     save_difference(rows, connector, options)
     save_difference(rows, connector, options)
     return read_external(spark, connector, options).select(*EXTERNAL_COLUMNS)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bucketeer.operators.keyed import STORE_KEY
+from bucketeer.session import fresh_folder
 
 # What Spark reports when a target made of files holds none yet.
 NOTHING_SAVED_YET = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
@@ -24,6 +25,13 @@ def read_external(spark: SparkSession, connector: str, options: Mapping[str, str
     return spark.read.format(connector).options(**options).load()
 
 
+def stored_aside(rows: DataFrame, name: str) -> DataFrame:
+    """The rows written to a new folder on shared storage, so that later steps don't compute them again."""
+    folder = fresh_folder(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def save_difference(rows: DataFrame, connector: str, options: Mapping[str, str], key: Sequence[str] = STORE_KEY,
                     replaces_keys: bool = False) -> None:
     """Save the rows that the external store doesn't hold yet; whatever else it holds stays.
@@ -38,11 +46,14 @@ def save_difference(rows: DataFrame, connector: str, options: Mapping[str, str],
     except AnalysisException as error:
         if error.getCondition() not in NOTHING_SAVED_YET:
             raise
-        held = rows.limit(0)
+        rows.write.mode("append").format(connector).options(**options).save()
+        return
     held = held.select(F.struct(*rows.columns).alias("held"), *[F.col(c).alias(f"held_{c}") for c in key])
     met = [F.col(c).eqNullSafe(F.col(f"held_{c}")) for c in key]
     compared = rows.join(held, met, "left").where(
         F.col("held").isNull() | ~F.struct(*rows.columns).eqNullSafe(F.col("held")))
+    # Written first, so that the check and the save compare the store's rows only once.
+    compared = stored_aside(compared, "difference")
     if not replaces_keys:
         changed = compared.where(F.col("held").isNotNull()).select(*key).take(1)
         if changed:

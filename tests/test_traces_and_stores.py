@@ -143,6 +143,23 @@ def test_trending_words_ignore_file_order_and_restarts(spark, odd_dir):
     assert_same(found, duck(odd_dir), stream_jobs.STREAMING_TRENDING_WORDS_SQL)
 
 
+def test_a_save_computes_its_rows_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(value):
+        seen.add(1)
+        return value
+
+    rows = spark.range(50, numPartitions=2).select(
+        F.lit("m").alias("minute"), F.col("id").cast("string").alias("interaction_time"),
+        F.udf(counted, "string").asNondeterministic()(F.lit("v")).alias("value"))
+    options = {"path": fresh_folder(spark, "counted")}
+    save_difference(rows, "parquet", options)
+    save_difference(rows, "parquet", options)
+    assert seen.value == 100
+    assert read_external(spark, "parquet", options).count() == 50
+
+
 def test_overdue_rows_ignore_file_order_and_restarts(spark, odd_dir):
     folder, checkpoint = fresh_folder(spark, "followed"), fresh_folder(spark, "followed_checkpoint")
     landed = {name: fresh_folder(spark, f"landed_{name}") for name in ("emitted_tuples", "tuple_trace")}
