@@ -42,6 +42,7 @@ def divided_dir(spark, odd_dir):
 
 @pytest.mark.parametrize("name", [
     "streaming_bucket_counts",
+    "streaming_overdue_rows",
     "streaming_late_tuple_split",
     "streaming_error_rate_windows",
 ])
