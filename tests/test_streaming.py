@@ -43,6 +43,7 @@ def divided_dir(spark, odd_dir):
 @pytest.mark.parametrize("name", [
     "streaming_bucket_counts",
     "streaming_overdue_rows",
+    "task_session_state_stream",
     "streaming_trending_words",
     "streaming_late_tuple_split",
     "streaming_error_rate_windows",
