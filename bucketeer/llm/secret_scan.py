@@ -20,7 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bucketeer.llm.bloom import bloom_filter, may_hold
+from bucketeer.llm.bloom import where_held
 from bucketeer.llm.common import materialise, table
 
 
@@ -132,7 +132,7 @@ def find_secrets(documents: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
         chosen = texts
         if queries[rule]:
             keys = materialise(candidates(index, queries[rule]), "secret-candidates")
-            chosen = texts.where(may_hold(bloom_filter(keys, keys.count()), F.col("key")))
+            chosen = where_held(texts, F.col("key"), keys, keys.count())
         matches.append(rule_matches(chosen, rule, order))
     spans = reduce(DataFrame.unionByName, matches).groupBy("key").agg(
         F.array_sort(F.collect_list(F.struct("start", "order", "end", "kind"))).alias("found"))
